@@ -34,8 +34,18 @@ def _norm(v, places):
 def rows(pdf: pd.DataFrame, places: int) -> list:
     out = []
     for rec in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False):
-        out.append(tuple(_norm(v, places) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+        out.append(tuple(_norm(v, places + 3) for v in rec))
+
+    def key(r):
+        # Sort by exact values first, floats rounded coarsely so near-equal rows align.
+        return tuple((x is None, round(x, max(places - 2, 0)) if isinstance(x, float) else str(x)) for x in r)
+    return sorted(out, key=key)
+
+
+def _close(x, y, places: int) -> bool:
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        return math.isclose(float(x), float(y), rel_tol=10.0 ** -(places + 2), abs_tol=10.0 ** -places)
+    return x == y
 
 
 def compare(df, sql: str, folder: str, places: int = 6):
@@ -45,5 +55,5 @@ def compare(df, sql: str, folder: str, places: int = 6):
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     a, b = rows(got, places), rows(want, places)
     assert len(a) == len(b), (len(a), len(b))
-    bad = [(x, y) for x, y in zip(a, b) if x != y]
+    bad = [(x, y) for x, y in zip(a, b) if len(x) != len(y) or not all(_close(u, v, places) for u, v in zip(x, y))]
     assert not bad, bad[:5]
