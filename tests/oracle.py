@@ -31,6 +31,10 @@ def _norm(v, places):
     return v
 
 
+def _numeric(x) -> bool:
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
 def rows(pdf: pd.DataFrame, places: int) -> list:
     out = []
     for rec in pdf.astype(object).where(pdf.notna(), None).itertuples(index=False):
@@ -38,7 +42,8 @@ def rows(pdf: pd.DataFrame, places: int) -> list:
 
     def key(r):
         # Sort by exact values first, floats rounded coarsely so near-equal rows align.
-        return tuple((x is None, round(x, max(places - 2, 0)) if isinstance(x, float) else str(x)) for x in r)
+        return tuple((x is None, round(float(x), max(places - 2, 0)) if _numeric(x) else str(x)) for x in r)
+    # Integer columns holding nulls arrive as floats from pandas; compare them as numbers.
     return sorted(out, key=key)
 
 
