@@ -47,3 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; durable job state needs a shared folder")
     return path.rstrip("/")
+
+
+def cut_lineage(df):
+    """Materialise ``df`` to the shared checkpoint folder and return the re-read frame.
+
+    Iterative jobs call this once per round so that a lost executor recomputes
+    from the last round, not from the start, and plans do not grow without end.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_dir(df.sparkSession) + "/courtcast-checkpoints")
+    return df.checkpoint(eager=True)
