@@ -81,11 +81,11 @@ def assign_tiers(df: DataFrame, group_cols: list[str], score: str = "score",
 
 def smallest_gaps(df: DataFrame, group_cols: list[str], score: str) -> DataFrame:
     """Per group, the smallest gap between distinct non-null scores (1 if fewer than two)."""
-    distinct = df.where(nan_to_null(F.col(score)).isNotNull()).select(*group_cols, F.col(score).alias("__s")).distinct()
-    numbered = group_row_number(distinct, group_cols, "__s", False, [], "__k")
-    nxt = numbered.select(*group_cols, (F.col("__k") - 1).alias("__k"), F.col("__s").alias("__next"))
+    distinct = df.where(nan_to_null(F.col(score)).isNotNull()).select(*group_cols, F.col(score).alias("__gs")).distinct()
+    numbered = group_row_number(distinct, group_cols, "__gs", False, [], "__k")
+    nxt = numbered.select(*group_cols, (F.col("__k") - 1).alias("__k"), F.col("__gs").alias("__next"))
     gaps = (numbered.join(nxt, group_cols + ["__k"], "inner")
-            .groupBy(*group_cols).agg(F.min(F.col("__next") - F.col("__s")).alias("gap")))
+            .groupBy(*group_cols).agg(F.min(F.col("__next") - F.col("__gs")).alias("gap")))
     groups = df.select(*group_cols).distinct()
     return groups.join(gaps, group_cols, "left").select(*group_cols, F.coalesce("gap", F.lit(1.0)).alias("gap"))
 
