@@ -120,10 +120,10 @@ def split_label(features: DataFrame, train_seasons=(2020, 2024), holdout_season:
             .select(*FEATURE_KEYS, F.when(s == holdout_season, "holdout").otherwise("train").alias("split")))
 
 
-def interaction_terms(features: DataFrame) -> DataFrame:
-    """The six main effects and four products of the interaction model."""
+def interaction_terms(features: DataFrame, carry: list[str] = ()) -> DataFrame:
+    """The six main effects and four products of the interaction model, plus any ``carry`` columns."""
     products = [(col(a) * col(b)).alias(name) for name, a, b in INTERACTION_PRODUCTS]
-    return features.select(*FEATURE_KEYS, *[col(c) for c in INTERACTION_MAIN], *products)
+    return features.select(*FEATURE_KEYS, *[col(c) for c in INTERACTION_MAIN], *products, *carry)
 
 
 def pairwise_names(names: list[str] = F13) -> list[str]:

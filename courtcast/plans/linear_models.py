@@ -15,8 +15,7 @@ FORECAST_COLUMNS = ["league_id", "team", "score", "rank", "tier", "actual"]
 
 
 def _interaction_rows(features: DataFrame) -> DataFrame:
-    return features.join(feat.interaction_terms(features), feat.FEATURE_KEYS, "inner") \
-        .select(*feat.FEATURE_KEYS, *feat.INTERACTION_TERMS, "playoffs")
+    return feat.interaction_terms(features, ["playoffs"])
 
 
 def ols_fits(features: DataFrame, first: int = 2020, last: int = 2024) -> DataFrame:
