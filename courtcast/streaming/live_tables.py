@@ -39,7 +39,7 @@ def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _merge_write(batch_best: DataFrame, state_path: str, part_cols: list[str], merge) -> None:
+def merge_partitions(batch_best: DataFrame, state_path: str, part_cols: list[str], merge) -> None:
     """Merge a batch's best rows with the stored rows of the partitions it touches and rewrite those."""
     spark = batch_best.sparkSession
     old = _read_state(spark, state_path)
@@ -54,7 +54,7 @@ def _merge_write(batch_best: DataFrame, state_path: str, part_cols: list[str], m
      .partitionBy(*part_cols).parquet(state_path))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -75,10 +75,10 @@ def upsert_player_lines(spark: SparkSession, source_dir: str, aliases: DataFrame
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         best = conform.current_player_lines(batch, aliases)
-        _merge_write(best, state_path, ["league_id", "season"],
+        merge_partitions(best, state_path, ["league_id", "season"],
                      lambda df: conform.latest_lines(df, keys, "scraped_at"))
 
-    _run(stream, handle, checkpoint)
+    run_available(stream, handle, checkpoint)
 
 
 def _stage_best(df: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def upsert_stage_labels(spark: SparkSession, source_dir: str, stage_tiers: DataF
         (unknown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
         best = conform.current_stage_labels(batch, stage_tiers, aliases)
-        _merge_write(best, state_path, ["league_id", "SEASON"], _stage_best)
+        merge_partitions(best, state_path, ["league_id", "SEASON"], _stage_best)
 
-    _run(stream, handle, checkpoint)
+    run_available(stream, handle, checkpoint)
 
 
 def _scratch(spark: SparkSession, name: str) -> str:

@@ -56,3 +56,20 @@ def test_stage_labels_equal_current_labels(spark, odd, scratch_dir):
 def test_registered_player_stream_matches_reference_sql(spark, sf01):
     from tests import oracle
     oracle.compare(live_tables.live_player_upsert(spark, sf01), live_tables.LIVE_PLAYER_UPSERT_SQL, sf01, 6)
+
+
+def test_in_season_refresh_equals_batch_features_and_forecast(spark, odd, scratch_dir):
+    from courtcast.plans import feature_jobs, linear_models
+    from courtcast.streaming.in_season import InSeasonRefresh
+    pdir, tdir = os.path.join(scratch_dir, "p"), os.path.join(scratch_dir, "t")
+    pfiles = _split(spark, odd, "player_seasons", pdir, pieces=3)
+    _split(spark, odd, "team_seasons", tdir, pieces=2)
+    job = InSeasonRefresh(spark, read_table(spark, odd, "team_aliases"), os.path.join(scratch_dir, "run"))
+    job.refresh(pdir, tdir, max_files=1)
+    # A repeated delivery and a restart change nothing.
+    shutil.copy(pfiles[0], os.path.join(pdir, "repeat.parquet"))
+    job.refresh(pdir, tdir, max_files=1)
+    keys = ["league_id", "season", "team"]
+    _same(job.feature_table().toPandas(), feature_jobs.season_features_build(spark, odd).toPandas(), keys)
+    _same(job.forecast_table().toPandas(), linear_models.in_season_tier_forecast(spark, odd).toPandas(),
+          ["league_id", "team"])
