@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from courtcast.session import spread_groups
 from pyspark.sql import types as T
 
 from courtcast.functions.expressions import col
@@ -88,7 +90,7 @@ def fit_ols(rows: DataFrame, group_cols: list[str], predictors: list[str], label
     values = [col(x).cast("double") for x in predictors] + [col(label).cast("double")]
     moments = moment_table(rows, group_cols, values)
     schema = (_key_schema(rows, group_cols) + ", " if group_cols else "") + FIT_COLUMNS
-    fits = moments.groupBy(*group_cols).applyInPandas(_ols_group(group_cols, predictors), schema)
+    fits = spread_groups(moments, group_cols).groupBy(*group_cols).applyInPandas(_ols_group(group_cols, predictors), schema)
     return nan_columns_to_null(fits)
 
 

@@ -59,3 +59,19 @@ def cut_lineage(df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_dir(df.sparkSession) + "/courtcast-checkpoints")
     return df.checkpoint(eager=True)
+
+
+def spread_groups(df, group_cols):
+    """Hash-partition ``df`` by its group keys into the configured shuffle partition count.
+
+    Grouped pandas solvers take small inputs (fixed-size moments per group), so
+    adaptive execution would coalesce them into one task and solve every group
+    in one Python worker; an explicit partition count keeps groups spread
+    across tasks, and the following groupBy reuses this partitioning.
+    """
+    spark = df.sparkSession
+    try:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        n = spark.sparkContext.defaultParallelism
+    return df.repartition(max(n, 1), *group_cols)
