@@ -11,13 +11,16 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from courtcast.llm.text_batches import ChunkTable, per_text, text_slices
+from courtcast.llm.text_batches import WordTable, ragged, text_slices
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_WIDE_SPACE = re.compile(r" \s|\s |^ | $")
+# A space beside another white space (as Python and the split pattern see it) or at either end, or a NUL.
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_WIDE_SPACE = rf" {_SPACE}|{_SPACE} |^ | $|\x00"
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 _PERIODIC = re.compile(r"(.{1,8}?)\1\1", re.DOTALL)
 
@@ -70,34 +73,32 @@ class ByteCodec:
         self.splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
         self.tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
             [self.splitter, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.table = ChunkTable(self._chunk_ids)
+        self.table = WordTable(self._chunk_ids)
 
-    def _chunk_ids(self, chunks: list) -> tuple[np.ndarray, np.ndarray]:
-        texts = [c[0] if isinstance(c, tuple) else " " + c for c in chunks]
+    def _chunk_ids(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [c[1:] if c.startswith("\0") else " " + c for c in chunks]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         for i, text in enumerate(texts):
             if _PERIODIC.search(text):  # overlapping equal pairs: only here can the order of merges differ
                 ids[i] = [t for piece, _ in self.splitter.pre_tokenize_str(text)
                           for t in merge_by_rank(piece.encode(), self.ranks)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return lengths, np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+        return ragged(ids)
 
     @staticmethod
-    def chunks(text: str) -> list:
-        """Chunks after a single space stand without it; others are wrapped in a tuple."""
-        if not text:
-            return []
-        if _WIDE_SPACE.search(text):
-            first, *rest = _WORD_START.split(text)
-            return [(first,), *(part[1:] for part in rest)]
-        first, *rest = text.split(" ")
-        return [(first,), *rest]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Offsets of each text's ids, and all ids in order."""
-        chunks = [self.chunks(t) for t in texts]
-        counts, ids = self.table.values_of([c for cs in chunks for c in cs])
-        return per_text(counts, [len(cs) for cs in chunks]), ids
+    def chunks(texts: pa.Array) -> pa.ListArray:
+        """Chunks that follow a single space, written without it; others start with a NUL."""
+        wide = pc.match_substring_regex(texts, _WIDE_SPACE)
+        simple = pc.split_pattern(pc.binary_join_element_wise("\0", texts.filter(pc.invert(wide)), ""), " ")
+        rest = []
+        for text in texts.filter(wide).to_pylist():
+            first, *others = [text] if "\0" in text else _WORD_START.split(text)
+            rest.append(["\0" + first, *(part[1:] for part in others)])
+        order = np.argsort(np.argsort(wide.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return pa.concat_arrays([simple, pa.array(rest, simple.type)]).take(pa.array(order))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in order, and where those of each text begin and end."""
+        return self.table.values_of(self.chunks(texts))
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes of the tokens; a character split over tokens is whole again once they are joined."""
@@ -117,7 +118,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_path)
         for part, texts in text_slices(batches, text_col):
-            ends, ids = own.encode(texts)
+            ids, ends = own.encode(texts)
             rows = [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [part.column(part.schema.get_field_index(id_col)), pa.array(rows, pa.binary())], names=[id_col, "ids"])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtcast.llm.text_batches import ChunkTable, per_text, text_slices
+from courtcast.llm.text_batches import WordTable, text_slices
 from courtcast.session import cut_lineage, spread_groups
 
 CLASSES = 64
@@ -29,19 +29,20 @@ FEATURES = 4
 HEAD_WORDS = 1 << 19
 SMOOTHING = 2.0
 BLOCK = 1024
-END = b""
+#: The token that closes a text; no word is empty.
+END = ""
 _LN10 = float(np.log(10))
 
 
-def word_class(word: bytes) -> int:
+def word_class(word: str) -> int:
     """Class 0 is the end of a text; other words are classed by their last letters."""
-    return 1 + zlib.crc32(word[-3:]) % (CLASSES - 1) if word else 0
+    return 0 if word == END else 1 + zlib.crc32(word[-2:].encode()) % (CLASSES - 1)
 
 
-def word_table(head: tuple[np.ndarray, np.ndarray] | None = None) -> ChunkTable:
+def word_table(head: tuple[np.ndarray, np.ndarray] | None = None) -> WordTable:
     """Hash, class and, for words of ``head`` (sorted hashes and their counts), count of every word; 0 elsewhere."""
 
-    def compute(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def compute(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         rows = np.zeros((len(words), 3), np.int64)
         if words:
             rows[:, 0] = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64)
@@ -51,14 +52,16 @@ def word_table(head: tuple[np.ndarray, np.ndarray] | None = None) -> ChunkTable:
                 rows[:, 2] = np.where(head[0][at] == rows[:, 0], head[1][at], 0)
         return np.full(len(words), 3, np.int64), rows.ravel()
 
-    return ChunkTable(compute)
+    return WordTable(compute)
 
 
-def text_words(texts: list[str], table: ChunkTable) -> tuple[np.ndarray, np.ndarray]:
+def text_words(texts: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
     """Table rows of all words in order, each text closed by an end token, and the offsets of the texts."""
-    words = [[*t.encode().lower().split(), END] for t in texts]
-    counts, values = table.values_of([w for ws in words for w in ws])
-    return values.reshape(-1, 3), per_text(counts, [len(ws) for ws in words]) // 3
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    # A closing space splits off one empty word; a text without words is that word already.
+    closed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
+    values, ends = table.values_of(pc.ascii_split_whitespace(closed))
+    return values.reshape(-1, 3), ends // 3
 
 
 def context_features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -10,34 +10,73 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtcast.llm.text_batches import ChunkTable, per_text, space_separated, text_slices
+from courtcast.llm.text_batches import WordTable, ragged, space_separated, text_slices
 from courtcast.session import cut_lineage
 
 
-@lru_cache(maxsize=1)
-def word_id_table(tokenizer_path: str) -> ChunkTable:
-    """Token ids of space-separated words for a tokenizer that drops white space."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
+# The parts that the tokenizer's own pattern finds in a lower-cased word, and the spaces between words.
+_PARTS = regex.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^ \p{L}\p{N}]+")
+# Scripts whose letters may be classed by another Unicode version than here are left whole to the tokenizer.
+_OTHER_SCRIPT = re.compile(r"[^\x00-\u052f]")
+
 
-    def compute(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return lengths, np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+class WordTokenizer:
+    """Token ids of words for a lower-casing BPE tokenizer that drops white space.
+
+    Words are cut into the parts that the tokenizer merges on their own, so a
+    new word made of known parts costs no merging.
+    """
 
-    return ChunkTable(compute)
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        self.whole, self.merger = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.whole.encode_special_tokens = self.merger.encode_special_tokens = True
+        self.merger.normalizer = normalizers.Sequence([])
+        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.parts = WordTable(lambda parts: self._ids(self.merger, parts), limit=300_000)
+        self.words = WordTable(self._word_ids, limit=200_000)
+
+    @staticmethod
+    def _ids(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return ragged([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(map(_OTHER_SCRIPT.search, words)) or "" in words:
+            known = [i for i, w in enumerate(words) if w and not _OTHER_SCRIPT.search(w)]
+            others = sorted(set(range(len(words))) - set(known))
+            (n1, v1), (n2, v2) = self._word_ids([words[i] for i in known]), self._ids(self.whole, [words[i] for i in others])
+            order = np.argsort(np.array(known + others, np.int64))
+            lengths, ends = np.concatenate([n1, n2]), np.cumsum(np.concatenate([n1, n2]))
+            starts, lengths, values = (ends - lengths)[order], lengths[order], np.concatenate([v1, v2])
+            return lengths, values[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+        if not words:
+            return np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        parts = pa.array(_PARTS.findall(self.whole.normalizer.normalize_str(" ".join(words))))
+        gaps = np.flatnonzero(pc.equal(parts, " ").to_numpy(zero_copy_only=False))
+        borders = np.concatenate([[0], gaps - np.arange(len(gaps)), [len(parts) - len(gaps)]])
+        lists = pa.ListArray.from_arrays(pa.array(borders, pa.int32()), parts.filter(pc.not_equal(parts, " ")))
+        ids, ends = self.parts.values_of(lists)
+        return np.diff(ends), ids
+
+
+@lru_cache(maxsize=1)
+def word_id_table(tokenizer_path: str) -> WordTable:
+    """The worker's table of word ids, built once."""
+    return WordTokenizer(tokenizer_path).words
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096,
@@ -57,9 +96,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_id_table(tokenizer_path)
         for part, texts in text_slices(batches, text_col):
-            words = [space_separated(t) for t in texts]
-            counts, values = table.values_of([w for ws in words for w in ws])
-            ends = per_text(counts, [len(ws) for ws in words])
+            values, ends = table.values_of(space_separated(texts))
             rows, start, length, crc, total, binary = [], [], [], [], [], []
             for row in range(len(texts)):
                 ids = np.append(values[ends[row]:ends[row + 1]], np.uint32(end_id)).astype("<u4")

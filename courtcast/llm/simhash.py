@@ -54,7 +54,7 @@ def simhash_fingerprints(docs: DataFrame, shingle: int = 4, seed: int = 42,
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, text_col):
-            bits = np.array([simhash_text(t.encode(), shingle, seed) for t in texts], np.uint64).view(np.int64)
+            bits = np.array([simhash_text(t.encode(), shingle, seed) for t in texts.to_pylist()], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column(part.schema.get_field_index(id_col)), pa.array(bits)],
                                              names=schema.names)
 

@@ -1,4 +1,4 @@
-"""Arrow batches of texts, and per-worker tables of chunks already worked out."""
+"""Arrow batches of texts, and per-worker tables of words already worked out."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
-_INFORMATION_SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _UNICODE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -21,69 +20,68 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches into slices of about ``SLICE_BYTES`` of text (one text at least); null texts read as empty."""
     for batch in batches:
-        column = batch.column(batch.schema.get_field_index(text_col))
-        sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes) // SLICE_BYTES
+        texts = pc.fill_null(batch.column(batch.schema.get_field_index(text_col)), "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(group, prepend=-1)) if len(group) else []
         for lo, hi in zip(starts, [*starts[1:], batch.num_rows]):
-            part = batch.slice(lo, hi - lo)
-            texts = part.column(part.schema.get_field_index(text_col)).to_pylist()
-            yield part, [t or "" for t in texts]
+            yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
 
 
-def space_separated(text: str) -> list[str]:
+def space_separated(texts: pa.Array) -> pa.ListArray:
     """Words between Unicode white space; the information separators U+001C to U+001F are not space."""
-    if any(c in text for c in _INFORMATION_SEPARATORS):
-        return [w for w in _UNICODE_SPACE.split(text) if w]
-    return text.split()
+    if pc.any(pc.match_substring_regex(texts, "[\\x1c-\\x1f]")).as_py():
+        return pa.array([_UNICODE_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
+    return pc.utf8_split_whitespace(texts)
 
 
-class ChunkTable:
-    """Remembers a ragged array of values for each text chunk seen by this worker.
+def ascii_words(texts: pa.Array) -> pa.ListArray:
+    """Words between ASCII white space, as lists that may hold empty words too."""
+    return pc.ascii_split_whitespace(texts)
 
-    ``compute`` takes new distinct chunks and returns their value counts and
-    the values one after another. The first ``limit`` chunks stay for good,
+
+class WordTable:
+    """Remembers a ragged array of values for each word seen by this worker.
+
+    ``compute`` takes new distinct words and returns their value counts and
+    the values one after another. The first ``limit`` words stay for good,
     which in natural text are nearly all frequent ones; later ones are worked
     out again when they return, so memory is bounded and results never differ.
     """
 
-    def __init__(self, compute: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         self.compute, self.limit = compute, limit
-        self.slot_of: dict = {}
+        self.slot_of: dict[str, int] = {}
         self.lengths, self.values = compute([])
-        self.lengths = self.lengths.astype(np.int64)
 
-    def values_of(self, chunks: list) -> tuple[np.ndarray, np.ndarray]:
-        """The number of values of every chunk, and all values in order."""
-        slots = np.fromiter(map(self.slot_of.get, chunks, repeat(-1)), np.int64, len(chunks))
+    def values_of(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """All values of the words of all texts in order, and where those of each text begin and end."""
+        coded = texts.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        slots = np.fromiter(map(self.slot_of.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(slots < 0)
         lengths, values, first = self.lengths, self.values, len(self.slot_of)
         if len(missing):
-            absent = [chunks[i] for i in missing]
-            new = list(dict.fromkeys(absent))
-            self.slot_of.update(zip(new, range(first, first + len(new))))
-            slots[missing] = np.fromiter(map(self.slot_of.__getitem__, absent), np.int64, len(absent))
+            new = [words[i] for i in missing]
+            slots[missing] = np.arange(first, first + len(new))
             more_lengths, more_values = self.compute(new)
-            lengths = np.concatenate([lengths, more_lengths.astype(np.int64)])
-            values = np.concatenate([values, more_values])
+            lengths, values = np.concatenate([lengths, more_lengths]), np.concatenate([values, more_values])
             room = max(0, self.limit - first)
-            for chunk in new[room:]:
-                del self.slot_of[chunk]
+            self.slot_of.update(zip(new[:room], range(first, first + room)))
             if room:
                 self.lengths = lengths[:first + room]
                 self.values = values[:self.lengths.sum()]
-        starts = np.cumsum(lengths) - lengths
+        slots = slots[coded.indices.to_numpy()]
         counts = lengths[slots]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        at = np.repeat(starts[slots] - (ends - counts), counts) + np.arange(total)
-        return counts, values[at]
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        at = np.repeat((np.cumsum(lengths) - lengths)[slots] - ends[:-1], counts) + np.arange(ends[-1])
+        offsets = texts.offsets.to_numpy()
+        return values[at], ends[offsets - offsets[0]].astype(np.int64)
 
 
-def per_text(counts: np.ndarray, chunks_per_text: list[int]) -> np.ndarray:
-    """Offsets of each text's values, given the value count of every chunk and the chunks of every text."""
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    return ends[np.concatenate([[0], np.cumsum(chunks_per_text, dtype=np.int64)])].astype(np.int64)
+def ragged(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths of lists of ids, and all ids in order."""
+    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+    return lengths, np.array([i for row in rows for i in row], np.uint32)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtcast.llm.packing import word_id_table
-from courtcast.llm.text_batches import per_text, space_separated, text_slices
+from courtcast.llm.text_batches import space_separated, text_slices
 from courtcast.session import shared_dir
 
 ROUNDS = 6
@@ -67,9 +67,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, length: i
         table = word_id_table(tokenizer_path)
         tokens, owners, names = np.zeros(0, "<u2"), np.zeros(0, np.int64), None
         for part, texts in text_slices(batches, text_col):
-            words = [space_separated(t) for t in texts]
-            counts, values = table.values_of([w for ws in words for w in ws])
-            ends = per_text(counts, [len(ws) for ws in words])
+            values, ends = table.values_of(space_separated(texts))
             lengths = np.diff(ends) + 1
             fresh = np.insert(values, ends[1:], end_id).astype("<u2")
             ids = part.column(part.schema.get_field_index(id_col))

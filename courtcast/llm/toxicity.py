@@ -75,7 +75,7 @@ def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, size: int
     ``size`` such stems, those with the largest surplus.
     """
     words = F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"[^\p{L}]+")
-    pairs = F.explode(F.array_distinct(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before"))))
+    pairs = F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("before")))
     stems = F.array_distinct(F.array(*[F.left("_p.word", F.lit(n)) for n in STEMS]))
     seen = (labelled.select(label_col, pairs.alias("_p")).where("length(_p.word) > 2")
             .select(label_col, F.explode(stems).alias("stem"), "_p.before").distinct())

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from courtcast.llm.byte_bpe import read_ranks
-from courtcast.llm.text_batches import ChunkTable, per_text, text_slices
+from courtcast.llm.text_batches import WordTable, ascii_words, text_slices
 
 
 class PieceCounter:
@@ -77,14 +77,14 @@ class PieceCounter:
 
 
 @lru_cache(maxsize=1)
-def piece_count_table(ranks_path: str) -> ChunkTable:
+def piece_count_table(ranks_path: str) -> WordTable:
     """Piece counts of words, each read with the space before it as vocabularies with word starts need."""
     counter = PieceCounter(read_ranks(ranks_path))
 
-    def compute(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        return np.ones(len(words), np.int64), np.array([counter.count(b" " + w) for w in words], np.int64)
+    def compute(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return np.ones(len(words), np.int64), np.array([counter.count(b" " + w.encode()) if w else 0 for w in words], np.int64)
 
-    return ChunkTable(compute)
+    return WordTable(compute)
 
 
 def count_word_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -98,11 +98,9 @@ def count_word_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_count_table(ranks_path)
         for part, texts in text_slices(batches, text_col):
-            words = [t.encode().split() for t in texts]
-            counts, pieces = table.values_of([w for ws in words for w in ws])
-            sums = np.concatenate([[0], np.cumsum(pieces)])[per_text(counts, [len(ws) for ws in words])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(part.schema.get_field_index(id_col)), pa.array([len(ws) for ws in words], pa.int64()),
-                 pa.array(np.diff(sums))], names=schema.names)
+            pieces, ends = table.values_of(ascii_words(texts))
+            sums = [np.concatenate([[0], np.cumsum(x)])[ends] for x in (pieces > 0, pieces)]
+            yield pa.RecordBatch.from_arrays([part.column(part.schema.get_field_index(id_col)),
+                                              *(pa.array(np.diff(x)) for x in sums)], names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(counted, schema)
