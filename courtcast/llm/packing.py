@@ -47,8 +47,8 @@ class WordTokenizer:
         self.whole.encode_special_tokens = self.merger.encode_special_tokens = True
         self.merger.normalizer = normalizers.Sequence([])
         self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts = WordTable(lambda parts: self._ids(self.merger, parts), limit=300_000)
-        self.words = WordTable(self._word_ids, limit=200_000)
+        self.parts = WordTable(lambda parts: self._ids(self.merger, parts), limit=600_000)
+        self.words = WordTable(self._word_ids, limit=500_000)
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 _UNICODE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
