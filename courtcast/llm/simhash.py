@@ -79,10 +79,19 @@ def join_trie(values: np.ndarray, left: np.ndarray, right: np.ndarray, bit: int,
 
     ``left`` and ``right`` hold a node per row, as a range of positions with
     rising values that agree above ``bit``. A row may pair a node with itself.
+    Pairs whose positions are all connected already are left out, which spares
+    a dense group of near copies the comparison of all its members.
     """
+    following = np.concatenate([np.arange(a, b - 1) for a, b in left[left[:, 0] == right[:, 0]]] or [np.zeros(0, np.int64)])
+    near = np.bitwise_count(values[following] ^ values[following + 1]) <= budget
+    union_pairs(labels, following[near], following[near] + 1)
     frontier = [(left, right, bit)]
     while frontier:
         left, right, bit = frontier.pop()
+        changes = np.concatenate([[0], np.cumsum(labels[1:] != labels[:-1])])
+        joined = ((changes[left[:, 0]] == changes[left[:, 1] - 1]) & (changes[right[:, 0]] == changes[right[:, 1] - 1])
+                  & (labels[left[:, 0]] == labels[right[:, 0]]))
+        left, right = left[~joined], right[~joined]
         apart = np.bitwise_count((values[left[:, 0]] ^ values[right[:, 0]]) >> np.uint64(bit + 1))
         left, right = left[apart <= budget], right[apart <= budget]
         small = (left[:, 1] - left[:, 0]) * (right[:, 1] - right[:, 0]) <= (LEAF_PAIRS if bit >= 0 else np.inf)
@@ -112,7 +121,7 @@ def _link_leaves(values: np.ndarray, left: np.ndarray, right: np.ndarray, budget
         row = np.repeat(np.arange(at, at + len(n)), n)
         k = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
         i, j = left[row, 0] + k // width[row], right[row, 0] + k % width[row]
-        near = (i != j) & (np.bitwise_count(values[i] ^ values[j]) <= budget)
+        near = (labels[i] != labels[j]) & (np.bitwise_count(values[i] ^ values[j]) <= budget)
         union_pairs(labels, i[near], j[near])
 
 
