@@ -23,7 +23,7 @@ from courtcast.llm.text_batches import WordTable, text_slices
 from courtcast.session import cut_lineage, spread_groups
 
 CLASSES = 64
-BUCKETS = 1 << 14
+BUCKETS = 1 << 12
 #: Features of a position: a constant, the word before, the one before that (skipping one), and both together.
 FEATURES = 4
 HEAD_WORDS = 1 << 19
@@ -74,7 +74,7 @@ def context_features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     features = np.empty((len(hashes), FEATURES), np.int32)
     features[:, 0] = 0
     for i, x in enumerate((before, skipped, mixed)):
-        scattered = (x * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 14)
+        scattered = (x * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 12)
         features[:, i + 1] = 1 + i * BUCKETS + scattered.astype(np.int32)
     return features
 
@@ -165,12 +165,12 @@ def fit_class_weights(texts: DataFrame, text_col: str, rounds: int = 2) -> np.nd
                     expected[0] += chances.sum(0)
                     for i in range(1, FEATURES):
                         _sum_rows(chances, some[:, i], expected)
-            if untrained:
-                expected[:] = seen.sum(1, keepdims=True) / CLASSES
             yield _batch([*_blocks(0, seen), *_blocks(1, expected)])
 
         part = texts.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == turn).select(text_col)
         seen, expected = _gather(part.mapInArrow(observe, _SUMS))
+        if not turn:  # without weights, all classes are equally likely
+            expected = np.broadcast_to(seen.sum(1, keepdims=True) / CLASSES, seen.shape)
         weights = weights + np.log((seen + SMOOTHING) / (expected + SMOOTHING)) * (1.0 / (FEATURES - 1) if turn else 0.5)
         weights = weights.astype(np.float32)
     return weights
