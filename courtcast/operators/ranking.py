@@ -1,12 +1,4 @@
-"""Ranking rows within groups and turning ranks into quota tiers.
-
-A window partitioned by league sorts each league inside one task. That is
-right for ordinary groups, but a league holding a large share of the rows
-would stall one executor. Groups above ``hot_rows`` rows are therefore cut
-into buckets by quantiles of the score (fixed once, as literals, so every
-recomputation assigns the same bucket), numbered inside each bucket, and
-shifted by the counts of the earlier buckets of the same group.
-"""
+"""Ranking rows within groups and turning ranks into quota tiers."""
 
 from __future__ import annotations
 
@@ -15,9 +7,6 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.expressions import TIER_QUOTAS, nan_to_null, quota_tier, unit_hash
 
-HOT_GROUP_ROWS = 4_000_000
-HOT_BUCKETS = 64
-
 
 def _order(score: Column, descending: bool, tie_cols: list[str]) -> list[Column]:
     first = score.desc_nulls_last() if descending else score.asc_nulls_last()
@@ -25,67 +14,36 @@ def _order(score: Column, descending: bool, tie_cols: list[str]) -> list[Column]
 
 
 def group_row_number(df: DataFrame, group_cols: list[str], score: str, descending: bool = True,
-                     tie_cols: list[str] = (), name: str = "rank", hot_rows: int = HOT_GROUP_ROWS,
-                     buckets: int = HOT_BUCKETS) -> DataFrame:
+                     tie_cols: list[str] = (), name: str = "rank") -> DataFrame:
     """Add ``name``: 1..n within each group by ``score`` (missing last), then ``tie_cols``.
 
     The order must be total for the numbers to be unique; they depend only on
-    the values, never on partitioning or input order.
+    the values, never on partitioning or input order. A group is sorted in one
+    task, which spills to disk if need be.
     """
-    s = nan_to_null(F.col(score))
-    keyed = df.withColumn("__s", s)
-    order = _order(F.col("__s"), descending, list(tie_cols))
-    sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
-    hot = sizes.where(F.col("__n") > hot_rows).select(*group_cols)
-    qs = [i / buckets for i in range(1, buckets)]
-    bounds = (keyed.join(hot, group_cols, "left_semi")
-              .groupBy(*group_cols).agg(F.percentile_approx("__s", qs, 10000).alias("__b"))
-              .collect())
-    if not bounds:
-        w = Window.partitionBy(*group_cols).orderBy(*order)
-        return keyed.withColumn(name, F.row_number().over(w).cast("int")).drop("__s")
-    # A bucket is the count of the group's bounds the score passes; missing
-    # scores go last. Bounds are literals, so the bucket never changes.
-    bucket = F.lit(0)
-    for row in bounds:
-        cond = None
-        for g in group_cols:
-            c = F.col(g).eqNullSafe(F.lit(row[g]))
-            cond = c if cond is None else cond & c
-        arr = F.array(*[F.lit(float(b)) for b in sorted(set(row["__b"]))])
-        passed = F.size(F.filter(arr, (lambda b: b > F.col("__s")) if descending else (lambda b: b < F.col("__s"))))
-        bucket = F.when(cond, F.when(F.col("__s").isNull(), F.lit(buckets + 1)).otherwise(passed)).otherwise(bucket)
-    tagged = keyed.withColumn("__bucket", bucket)
-    w = Window.partitionBy(*group_cols, "__bucket").orderBy(*order)
-    local = tagged.withColumn("__local", F.row_number().over(w))
-    counts = tagged.groupBy(*group_cols, "__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
-    earlier = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__cnt").over(earlier), F.lit(0))).drop("__cnt")
-    out = local.join(offsets, list(group_cols) + ["__bucket"], "inner")
-    return out.withColumn(name, (F.col("__local") + F.col("__offset")).cast("int")) \
-        .select(*df.columns, name)
+    within = Window.partitionBy(*group_cols).orderBy(*_order(nan_to_null(F.col(score)), descending, list(tie_cols)))
+    return df.withColumn(name, F.row_number().over(within).cast("int"))
 
 
 def rank_by_score(df: DataFrame, group_cols: list[str], score: str = "score",
-                  tie_cols: list[str] = ("team",), name: str = "rank", **kw) -> DataFrame:
+                  tie_cols: list[str] = ("team",), name: str = "rank") -> DataFrame:
     """Rank 1..n per group by score descending, missing scores last, ties by key."""
-    return group_row_number(df, list(group_cols), score, True, list(tie_cols), name, **kw)
+    return group_row_number(df, list(group_cols), score, True, list(tie_cols), name)
 
 
 def assign_tiers(df: DataFrame, group_cols: list[str], score: str = "score",
-                 tie_cols: list[str] = ("team",), quotas=TIER_QUOTAS, **kw) -> DataFrame:
+                 tie_cols: list[str] = ("team",), quotas=TIER_QUOTAS) -> DataFrame:
     """Add rank and tier: the best ranks fill the quota blocks, the rest get tier 0."""
-    ranked = rank_by_score(df, group_cols, score, tie_cols, **kw)
+    ranked = rank_by_score(df, group_cols, score, tie_cols)
     return ranked.withColumn("tier", quota_tier(F.col("rank"), quotas))
 
 
 def smallest_gaps(df: DataFrame, group_cols: list[str], score: str) -> DataFrame:
     """Per group, the smallest gap between distinct non-null scores (1 if fewer than two)."""
-    distinct = df.where(nan_to_null(F.col(score)).isNotNull()).select(*group_cols, F.col(score).alias("__gs")).distinct()
-    numbered = group_row_number(distinct, group_cols, "__gs", False, [], "__k")
-    nxt = numbered.select(*group_cols, (F.col("__k") - 1).alias("__k"), F.col("__gs").alias("__next"))
-    gaps = (numbered.join(nxt, group_cols + ["__k"], "inner")
-            .groupBy(*group_cols).agg(F.min(F.col("__next") - F.col("__gs")).alias("gap")))
+    value = nan_to_null(F.col(score))
+    distinct = df.select(*group_cols, value.alias("__gs")).where("__gs is not null").distinct()
+    following = F.lead("__gs").over(Window.partitionBy(*group_cols).orderBy("__gs"))
+    gaps = distinct.withColumn("__gap", following - F.col("__gs")).groupBy(*group_cols).agg(F.min("__gap").alias("gap"))
     groups = df.select(*group_cols).distinct()
     return groups.join(gaps, group_cols, "left").select(*group_cols, F.coalesce("gap", F.lit(1.0)).alias("gap"))
 

@@ -25,8 +25,8 @@ from courtcast.operators import conform, features
 from courtcast.plans import inputs, linear_models
 from courtcast.operators import linear
 from courtcast.session import cut_lineage, shared_dir
-from courtcast.sources.tables import PLAYER_LINE_SCHEMA, TEAM_LINE_SCHEMA, read_table
-from courtcast.streaming.live_tables import merge_partitions, run_available
+from courtcast.sources.tables import PLAYER_LINE_SCHEMA, TEAM_LINE_SCHEMA, read_table, table_path
+from courtcast.streaming.live_tables import merge_partitions, nothing_stored, run_available
 
 PARTS = ["league_id", "season"]
 FORECAST_COLUMNS = ["league_id", "team", "score", "rank", "tier"]
@@ -36,7 +36,9 @@ def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The stored table at ``path`` with the columns and types of ``like`` (empty before the first write)."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return like.limit(0)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
@@ -61,21 +63,19 @@ class InSeasonRefresh:
         players = _stored(self.spark, self.players, self.player_like).join(touched, PARTS, "left_semi")
         teams = _stored(self.spark, self.teams, self.team_like).join(touched, PARTS, "left_semi")
         rows = cut_lineage(features.season_features(players, teams))
-        if rows.isEmpty():
-            return
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # A league season without features any more keeps one row of nulls, which replaces its old rows.
+        (touched.join(rows, PARTS, "left").select(*rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTS).parquet(self.features))
         self._forecast(touched.select("league_id").distinct())
 
     def _forecast(self, leagues: DataFrame) -> None:
-        feats = self.spark.read.parquet(self.features).join(leagues, "league_id", "left_semi")
+        feats = self.spark.read.parquet(self.features).where("team is not null").join(leagues, "league_id", "left_semi")
         fits = linear_models.ols_fits(feats, inputs.TRAIN_SEASONS[0], inputs.HOLDOUT_SEASON)
         current = feats.where(F.col("season") == inputs.CURRENT_SEASON)
         scored = linear.score_linear(current, fits, ["league_id"], features.F13)
         out = cut_lineage(linear_models.tier_forecast(scored, with_actual=False).select(*FORECAST_COLUMNS))
-        if not out.isEmpty():
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("league_id").parquet(self.forecast))
+        (leagues.join(out, "league_id", "left").select(*out.columns).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("league_id").parquet(self.forecast))
 
     def player_batch(self, batch: DataFrame, _batch_id: int) -> None:
         best = conform.current_player_lines(batch, self.aliases)
@@ -101,19 +101,19 @@ class InSeasonRefresh:
             run_available(reader.parquet(folder), handler, f"{self.base}/checkpoints/{name}")
 
     def feature_table(self) -> DataFrame:
-        df = self.spark.read.parquet(self.features)
+        df = self.spark.read.parquet(self.features).where("team is not null")
         like = features.season_features(self.player_like, self.team_like)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
     def forecast_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.forecast).select(
+        return self.spark.read.parquet(self.forecast).where("team is not null").select(
             F.col("league_id").cast("bigint").alias("league_id"), "team", "score", "rank", "tier")
 
 
 def _deployment(spark: SparkSession, root: str) -> InSeasonRefresh:
     base = f"{shared_dir(spark)}/courtcast-in-season/{uuid.uuid4().hex}"
     job = InSeasonRefresh(spark, read_table(spark, root, "team_aliases"), base)
-    job.refresh(root, root, "player_seasons.parquet", "team_seasons.parquet")
+    job.refresh(table_path(root, "player_seasons"), table_path(root, "team_seasons"))
     return job
 
 

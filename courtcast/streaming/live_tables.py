@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import conform
 from courtcast.plans import inputs
 from courtcast.session import cut_lineage, shared_dir
-from courtcast.sources.tables import PLAYER_LINE_SCHEMA, STAGE_REPORT_SCHEMA, read_table
+from courtcast.sources.tables import PLAYER_LINE_SCHEMA, STAGE_REPORT_SCHEMA, read_table, table_path
 
 PLAYER_LIVE_COLUMNS = ["league_id", "season", "player_id", "team", "gp", "mpg", "ortg", "drtg", "ts_pct",
                        "scraped_at"]
@@ -32,10 +32,17 @@ LIVE_PLAYER_UPSERT_SQL = ("WITH " + inputs.ALIAS_MAP_SQL + inputs.CURRENT_PLAYER
                           + f" SELECT {', '.join(PLAYER_LIVE_COLUMNS)} FROM current_players")
 
 
+def nothing_stored(error: AnalysisException) -> bool:
+    """Whether a read failed because the table has no files yet, and not for another reason."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
 
 
@@ -122,14 +129,14 @@ def _scratch(spark: SparkSession, name: str) -> str:
 def live_player_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's player lines into a fresh current player table and return it."""
     base = _scratch(spark, "players")
-    upsert_player_lines(spark, root, read_table(spark, root, "team_aliases"), f"{base}/table",
-                        f"{base}/checkpoint", "player_seasons.parquet")
+    upsert_player_lines(spark, table_path(root, "player_seasons"), read_table(spark, root, "team_aliases"),
+                        f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(*PLAYER_LIVE_COLUMNS)
 
 
 def live_stage_labels(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's post-season reports into a fresh label table and return it."""
     base = _scratch(spark, "stages")
-    upsert_stage_labels(spark, root, read_table(spark, root, "stage_tiers"), read_table(spark, root, "team_aliases"),
-                        f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint", "postseason_results.parquet")
+    upsert_stage_labels(spark, table_path(root, "postseason_results"), read_table(spark, root, "stage_tiers"),
+                        read_table(spark, root, "team_aliases"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(*STAGE_LIVE_COLUMNS)

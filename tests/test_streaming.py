@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtcast.plans import labels
 from courtcast.sources.tables import read_table
-from courtcast.streaming import live_tables
+from courtcast.streaming import in_season, live_tables
 
 
 def _split(spark, folder, table, out_dir, pieces=4):
@@ -73,3 +73,30 @@ def test_in_season_refresh_equals_batch_features_and_forecast(spark, odd, scratc
     _same(job.feature_table().toPandas(), feature_jobs.season_features_build(spark, odd).toPandas(), keys)
     _same(job.forecast_table().toPandas(), linear_models.in_season_tier_forecast(spark, odd).toPandas(),
           ["league_id", "team"])
+
+
+def test_tables_stored_as_folders_are_read_whole(spark, odd, scratch_dir):
+    for table in ("player_seasons", "team_aliases"):
+        read_table(spark, odd, table).repartition(3).write.parquet(os.path.join(scratch_dir, f"{table}.parquet"))
+    columns = live_tables.PLAYER_LIVE_COLUMNS
+    got = live_tables.live_player_upsert(spark, scratch_dir).toPandas()
+    want = labels.current_player_lines(spark, odd).select(*columns).toPandas()
+    _same(got, want, ["league_id", "season", "player_id", "team"])
+
+
+def test_a_later_scrape_can_empty_a_league_season(spark, odd, scratch_dir):
+    one = read_table(spark, odd, "player_seasons").where("season = 2024 and gp > 20 and mpg > 10 and team != 'TOT'").limit(1)
+    key = one.first()
+    teams = read_table(spark, odd, "team_seasons").where(F.col("league_id") == key.league_id)
+    teams = teams.where("season = 2024").limit(1).withColumn("team", F.lit(key.team))
+    players, team_dir = os.path.join(scratch_dir, "players"), os.path.join(scratch_dir, "teams")
+    one.write.parquet(players)
+    teams.write.parquet(team_dir)
+    job = in_season.InSeasonRefresh(spark, read_table(spark, odd, "team_aliases").limit(0), os.path.join(scratch_dir, "base"))
+    job.refresh(players, team_dir)
+    assert job.feature_table().count() == 1
+    # Made up: the newest scrape says that the team's only player hardly played.
+    later = one.withColumn("scraped_at", F.col("scraped_at") + F.expr("interval 1 day")).withColumn("gp", F.lit(1))
+    later.write.mode("append").parquet(players)
+    job.refresh(players, team_dir)
+    assert job.feature_table().count() == 0 and job.forecast_table().count() == 0
