@@ -56,6 +56,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(root: str, name: str) -> str:
+    """The table's path as a pattern: file streams take a folder by its path but a single file only by a pattern."""
+    return f"{root.rstrip('/')}/{name}.{{parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table of the folder, as stored."""
     return spark.read.parquet(table_path(root, name))

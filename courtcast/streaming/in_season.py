@@ -25,7 +25,7 @@ from courtcast.operators import conform, features
 from courtcast.plans import inputs, linear_models
 from courtcast.operators import linear
 from courtcast.session import cut_lineage, shared_dir
-from courtcast.sources.tables import PLAYER_LINE_SCHEMA, TEAM_LINE_SCHEMA, read_table, table_path
+from courtcast.sources.tables import PLAYER_LINE_SCHEMA, TEAM_LINE_SCHEMA, read_table, table_pattern
 from courtcast.streaming.live_tables import merge_partitions, nothing_stored, run_available
 
 PARTS = ["league_id", "season"]
@@ -113,7 +113,7 @@ class InSeasonRefresh:
 def _deployment(spark: SparkSession, root: str) -> InSeasonRefresh:
     base = f"{shared_dir(spark)}/courtcast-in-season/{uuid.uuid4().hex}"
     job = InSeasonRefresh(spark, read_table(spark, root, "team_aliases"), base)
-    job.refresh(table_path(root, "player_seasons"), table_path(root, "team_seasons"))
+    job.refresh(table_pattern(root, "player_seasons"), table_pattern(root, "team_seasons"))
     return job
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import conform
 from courtcast.plans import inputs
 from courtcast.session import cut_lineage, shared_dir
-from courtcast.sources.tables import PLAYER_LINE_SCHEMA, STAGE_REPORT_SCHEMA, read_table, table_path
+from courtcast.sources.tables import PLAYER_LINE_SCHEMA, STAGE_REPORT_SCHEMA, read_table, table_pattern
 
 PLAYER_LIVE_COLUMNS = ["league_id", "season", "player_id", "team", "gp", "mpg", "ortg", "drtg", "ts_pct",
                        "scraped_at"]
@@ -129,7 +129,7 @@ def _scratch(spark: SparkSession, name: str) -> str:
 def live_player_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's player lines into a fresh current player table and return it."""
     base = _scratch(spark, "players")
-    upsert_player_lines(spark, table_path(root, "player_seasons"), read_table(spark, root, "team_aliases"),
+    upsert_player_lines(spark, table_pattern(root, "player_seasons"), read_table(spark, root, "team_aliases"),
                         f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(*PLAYER_LIVE_COLUMNS)
 
@@ -137,6 +137,6 @@ def live_player_upsert(spark: SparkSession, root: str) -> DataFrame:
 def live_stage_labels(spark: SparkSession, root: str) -> DataFrame:
     """Stream the folder's post-season reports into a fresh label table and return it."""
     base = _scratch(spark, "stages")
-    upsert_stage_labels(spark, table_path(root, "postseason_results"), read_table(spark, root, "stage_tiers"),
+    upsert_stage_labels(spark, table_pattern(root, "postseason_results"), read_table(spark, root, "stage_tiers"),
                         read_table(spark, root, "team_aliases"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(*STAGE_LIVE_COLUMNS)
