@@ -11,6 +11,7 @@ import math
 import numpy as np
 
 ALIAS_TOL = 1e-7
+RIDGE = 1e-12
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -92,209 +93,47 @@ def aliased_solve(C: np.ndarray, c: np.ndarray, tol: float = ALIAS_TOL):
     return kept, inv @ c[idx], inv
 
 
-def _soft(z: float, lam: float) -> float:
-    if z > lam:
-        return z - lam
-    if z < -lam:
-        return z + lam
-    return 0.0
+def lasso_standardized(R: np.ndarray, r: np.ndarray, lam: float, start: np.ndarray) -> np.ndarray:
+    """Minimise 0.5 b'Rb - r'b + lam * |b|_1 for a unit-diagonal R, from any starting point.
 
-
-def lasso_standardized(R: np.ndarray, r: np.ndarray, lam: float, beta0: np.ndarray | None = None,
-                       max_sweeps: int = 3000) -> np.ndarray:
-    """Minimise 0.5 b'Rb - r'b + lam * |b|_1 for a unit-diagonal R.
-
-    Coordinate descent finds the active set and signs; the exact solution on
-    that set is then solved directly and accepted only if it satisfies every
-    optimality condition, so zero coefficients are exactly zero.
+    An active-set search: the system of the non-zero terms is solved for their
+    current signs, and the way there stops where the objective is lowest among
+    the points at which a term changes sign. Once those terms are optimal, the
+    zero term that breaks its bound most joins them. The objective falls with
+    every step, so no set of signs returns and the search ends at the optimum;
+    a fit that still does not settle raises ``ArithmeticError``.
     """
-    p = len(r)
-    beta = np.zeros(p) if beta0 is None else beta0.astype(float).copy()
-    if p == 0:
-        return beta
-    g = r - R @ beta
-    scale = max(1.0, float(np.max(np.abs(r))))
-    for sweep in range(max_sweeps):
-        for j in range(p):
-            old = beta[j]
-            z = g[j] + old
-            new = _soft(z, lam)
-            if new != old:
-                g -= R[:, j] * (new - old)
-                beta[j] = new
-        exact = _polish(R, r, lam, beta, scale)
-        if exact is not None:
-            return exact
-        active = np.flatnonzero(beta)
-        for _ in range(20):
-            for j in active:
-                old = beta[j]
-                new = _soft(g[j] + old, lam)
-                if new != old:
-                    g -= R[:, j] * (new - old)
-                    beta[j] = new
-    return beta
-
-
-def _polish(R: np.ndarray, r: np.ndarray, lam: float, beta: np.ndarray, scale: float):
-    idx = np.flatnonzero(beta)
-    tol = 1e-9 * scale
-    full = np.zeros(len(r))
-    if len(idx):
-        theta = np.sign(beta[idx])
-        sub = R[np.ix_(idx, idx)]
-        try:
-            x = np.linalg.solve(sub, r[idx] - lam * theta)
-        except np.linalg.LinAlgError:
-            return None
-        if not np.all(np.isfinite(x)) or np.any(np.sign(x) != theta):
-            return None
-        full[idx] = x
-    grad = r - R @ full
-    inactive = np.ones(len(r), dtype=bool)
-    inactive[idx] = False
-    if np.any(np.abs(grad[inactive]) > lam + tol):
-        return None
-    if len(idx) and np.any(np.abs(grad[idx] - lam * np.sign(full[idx])) > tol):
-        return None
-    return full
+    # The small ridge gives collinear terms one solution; it shifts gradients by less than the tolerance below.
+    H = R + RIDGE * np.eye(len(r))
+    tol = 1e-10 * max(float(np.max(np.abs(r), initial=0.0)), lam)
+    x = start.astype(float).copy()
+    for _ in range(200 * (len(r) + 1)):
+        g, signs = r - H @ x, np.sign(x)
+        if np.all(np.abs(g - lam * signs)[x != 0] <= tol):
+            excess = np.where(x == 0, np.abs(g) - lam, -np.inf)
+            if np.max(excess, initial=-np.inf) <= tol:
+                return x
+            worst = int(np.argmax(excess))
+            signs[worst] = np.sign(g[worst])
+        A = np.flatnonzero(signs)
+        here, HA = x[A], H[np.ix_(A, A)]
+        there = np.linalg.solve(HA, r[A] - lam * signs[A])
+        turning = np.flatnonzero(here * there < 0)
+        shares = here[turning] / (here[turning] - there[turning])
+        points = np.vstack([here + shares[:, None] * (there - here), there])
+        points[np.arange(len(turning)), turning] = 0.0
+        cost = 0.5 * np.sum((points @ HA) * points, axis=1) - points @ r[A] + lam * np.abs(points).sum(axis=1)
+        x[A] = points[int(np.argmin(cost))]
+    raise ArithmeticError(f"the lasso fit at penalty {lam} did not settle")
 
 
 def lasso_path_standardized(R: np.ndarray, r: np.ndarray, lambdas) -> np.ndarray:
-    """Exact lasso solutions of 0.5 b'Rb - r'b + lam |b|_1 at descending ``lambdas``.
-
-    Homotopy: from the largest penalty down, the solution is linear in lam
-    between events where a term joins the active set (its gradient reaches
-    +-lam) or leaves it (its coefficient reaches zero). Each stretch solves one
-    active-set system; terms sitting on a boundary join or leave at once when
-    the direction of travel demands it. If an active set becomes singular
-    (fewer rows than terms), coordinate descent takes over.
-    """
-    p = len(r)
-    lambdas = np.asarray(lambdas, dtype=float)
-    out = np.zeros((len(lambdas), p))
-    if p == 0 or len(lambdas) == 0:
-        return out
-    lam = float(np.max(np.abs(r)))
-    i = 0
-    while i < len(lambdas) and lambdas[i] >= lam:
-        i += 1
-    if lam <= 0:
-        return out
-    tol = 1e-10
-    active: list[int] = []
-    signs: list[float] = []
-    # Terms that joined or left at the current penalty may not reverse that
-    # move until the penalty decreases; this stops join/leave cycling on ties.
-    moved_here: set[int] = set()
-    beta = np.zeros(p)
-    for _ in range(60 * p + 200):
-        if i >= len(lambdas):
-            return out
-        if active:
-            A = np.array(active)
-            sA = np.array(signs)
-            RA = R[np.ix_(A, A)]
-            try:
-                if np.linalg.cond(RA) > 1e12:
-                    raise np.linalg.LinAlgError
-                a = np.linalg.solve(RA, r[A])
-                v = np.linalg.solve(RA, sA)
-            except np.linalg.LinAlgError:
-                break
-        else:
-            A = np.zeros(0, dtype=int)
-            a = v = np.zeros(0)
-        inactive = np.setdiff1d(np.arange(p), A)
-        RjA = R[np.ix_(inactive, A)]
-        c0 = r[inactive] - RjA @ a
-        w = RjA @ v
-        g = c0 + lam * w
-        # Boundary terms: join now if travelling down pushes them past +-lam.
-        sg = np.sign(g)
-        on_edge = np.abs(g) >= lam * (1 - 1e-9)
-        rate = 1.0 - w * sg
-        push = on_edge & (rate > tol) & ~np.isin(inactive, list(moved_here))
-        if np.any(push):
-            k = int(np.argmax(np.where(push, np.abs(g) - lam + rate * 1e-12, -np.inf)))
-            active.append(int(inactive[k]))
-            signs.append(float(sg[k]))
-            moved_here.add(int(inactive[k]))
-            continue
-        # Active terms at zero whose coefficient would change sign leave now.
-        b_now = a - lam * v
-        if len(A):
-            zero = np.abs(b_now) <= 1e-12 * max(1.0, float(np.max(np.abs(b_now))))
-            wrong = zero & (np.sign(v) == -sA) | (np.sign(b_now) == -sA) & ~zero
-            wrong &= ~np.isin(A, list(moved_here))
-            if np.any(wrong):
-                k = int(np.flatnonzero(wrong)[0])
-                moved_here.add(int(A[k]))
-                del active[k]
-                del signs[k]
-                continue
-        nxt, event, which, sign = 0.0, None, None, 0.0
-        if len(inactive):
-            with np.errstate(divide="ignore", invalid="ignore"):
-                up = c0 / (1.0 - w)
-                down = -c0 / (1.0 + w)
-            for cand, sgn in ((up, 1.0), (down, -1.0)):
-                ok = np.isfinite(cand) & (cand > 0) & (cand < lam * (1 - 1e-9)) & ~on_edge
-                if np.any(ok):
-                    k = int(np.argmax(np.where(ok, cand, -np.inf)))
-                    if cand[k] > nxt:
-                        nxt, event, which, sign = float(cand[k]), "join", int(inactive[k]), sgn
-        if len(A):
-            with np.errstate(divide="ignore", invalid="ignore"):
-                cross = a / v
-            ok = np.isfinite(cross) & (cross > 0) & (cross < lam * (1 - 1e-9))
-            if np.any(ok):
-                k = int(np.argmax(np.where(ok, cross, -np.inf)))
-                if cross[k] > nxt:
-                    nxt, event, which = float(cross[k]), "drop", k
-        while i < len(lambdas) and lambdas[i] >= nxt:
-            out[i, A] = a - lambdas[i] * v
-            i += 1
-        beta = np.zeros(p)
-        beta[A] = a - nxt * v
-        if event is None:
-            return out
-        if event == "join":
-            active.append(which)
-            signs.append(sign)
-        else:
-            del active[which]
-            del signs[which]
-        if nxt < lam:
-            moved_here = set()
-        lam = nxt
-    warm = beta
-    while i < len(lambdas):
-        warm = lasso_standardized(R, r, float(lambdas[i]), warm, max_sweeps=500)
-        out[i] = warm
-        i += 1
-    return out
-
-
-def kkt_gap(R: np.ndarray, r: np.ndarray, lam: float, z: np.ndarray) -> float:
-    """Largest violation of the lasso optimality conditions at ``z``."""
-    g = r - R @ z
-    act = z != 0
-    if not len(z):
-        return 0.0
-    on = np.abs(g[act] - lam * np.sign(z[act])) if act.any() else np.zeros(0)
-    off = np.maximum(np.abs(g[~act]) - lam, 0.0)
-    return float(max(on.max(initial=0.0), off.max(initial=0.0)))
-
-
-def lasso_path_checked(R: np.ndarray, r: np.ndarray, lambdas, tol: float = 1e-9) -> np.ndarray:
-    """The homotopy path, with any point failing the optimality check re-solved."""
-    Z = lasso_path_standardized(R, r, lambdas)
-    scale = max(1.0, float(np.max(np.abs(r)))) if len(r) else 1.0
+    """Solutions at descending ``lambdas``, each started from the one before."""
+    out = np.zeros((len(lambdas), len(r)))
+    current = np.zeros(len(r))
     for i, lam in enumerate(lambdas):
-        if kkt_gap(R, r, float(lam), Z[i]) > tol * scale:
-            Z[i] = lasso_standardized(R, r, float(lam), Z[i], max_sweeps=200)
-    return Z
+        out[i] = current = lasso_standardized(R, r, float(lam), current)
+    return out
 
 
 def lasso_path_original_scale(C: np.ndarray, c: np.ndarray, mean_x: np.ndarray, mean_y: float, lambdas,
@@ -310,7 +149,7 @@ def lasso_path_original_scale(C: np.ndarray, c: np.ndarray, mean_x: np.ndarray,
     idx = np.flatnonzero(ok)
     R = C[np.ix_(idx, idx)] / np.outer(sd[idx], sd[idx])
     np.fill_diagonal(R, 1.0)
-    Z = lasso_path_checked(R, c[idx] / sd[idx], lambdas)
+    Z = lasso_path_standardized(R, c[idx] / sd[idx], lambdas)
     res = []
     for z in Z:
         b = np.zeros(len(c))
@@ -319,29 +158,6 @@ def lasso_path_original_scale(C: np.ndarray, c: np.ndarray, mean_x: np.ndarray,
     return res
 
 
-def lasso_original_scale(C: np.ndarray, c: np.ndarray, mean_x: np.ndarray, mean_y: float, lam: float,
-                         warm: np.ndarray | None = None, var_floor: float = 1e-12):
-    """Lasso with penalty lam * sum(sd_j |b_j|) from population moments.
-
-    Returns (intercept, coefficients, standardized solution for warm starts).
-    Terms with (numerically) zero variance get coefficient 0.
-    """
-    var = np.diag(C).copy()
-    ok = var > var_floor * np.maximum(1.0, mean_x * mean_x)
-    sd = np.sqrt(np.where(ok, var, 1.0))
-    idx = np.flatnonzero(ok)
-    R = C[np.ix_(idx, idx)] / np.outer(sd[idx], sd[idx])
-    np.fill_diagonal(R, 1.0)
-    rr = c[idx] / sd[idx]
-    w0 = None if warm is None else warm[idx]
-    z = lasso_standardized(R, rr, lam, w0)
-    zfull = np.zeros(len(c))
-    zfull[idx] = z
-    b = np.where(ok, zfull / sd, 0.0)
-    b0 = mean_y - float(mean_x @ b)
-    return b0, b, zfull
-
-
 def lambda_max(C: np.ndarray, c: np.ndarray, mean_x: np.ndarray, var_floor: float = 1e-12) -> float:
     var = np.diag(C)
     ok = var > var_floor * np.maximum(1.0, mean_x * mean_x)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courtcast.operators import lasso
+from courtcast.operators import lasso, linalg
 from courtcast.plans import lasso_jobs
 
 NAMES = ["a", "b", "c", "d", "e", "a:b"]
@@ -61,6 +61,22 @@ def test_fixed_fit_meets_optimality(spark):
     assert out[(out.g == 3) & (out.kind == "grid")].empty
 
 
+@pytest.mark.parametrize("n", [6, 30, 150])
+def test_every_penalty_of_a_path_meets_optimality(n):
+    rng = np.random.default_rng(n)
+    base = rng.normal(size=(n, 8)) @ rng.normal(size=(8, 8)) + 20.0
+    i, j = np.triu_indices(8, 1)
+    X = np.hstack([base, base[:, i] * base[:, j], base[:, :1]])  # products of far-off-centre terms, and one term twice
+    y = np.round(base[:, 0] - base[:, 1] + rng.normal(size=n))
+    Z = (X - X.mean(0)) / X.std(0)
+    R, r = Z.T @ Z / n, Z.T @ (y - y.mean()) / n
+    grid = lasso.penalty_grid(float(np.abs(r).max()), n, X.shape[1])
+    for lam, b in zip(grid, linalg.lasso_path_standardized(R, r, grid)):
+        g = r - R @ b
+        assert np.abs(g - lam * np.sign(b))[b != 0].max(initial=0.0) < 1e-4 * lam
+        assert np.abs(g).max() < lam * (1 + 1e-4)
+
+
 def test_path_starts_empty_and_matches_fits(spark):
     df, rows = _rows(spark)
     out = lasso.lasso_tables(df, ["g"], F.col("terms"), "y", NAMES, {"path"}, None).toPandas()
@@ -93,8 +109,10 @@ def test_cv_choice_laws(spark):
     assert np.isclose(choice["lasso_min"], best.penalty)
 
 
-@pytest.mark.parametrize("name", ["lasso_penalty_grid", "lasso_fit_at_penalty", "pooled_lasso_fit"])
-def test_jobs_on_odd_tables(spark, odd, name):
-    df = getattr(lasso_jobs, name)(spark, odd)
-    pdf = df.toPandas()
-    assert pdf.notna().any(axis=None) or pdf.empty
+@pytest.mark.parametrize("name, columns", [
+    ("lasso_penalty_grid", ["penalty"]), ("lasso_fit_at_penalty", ["estimate"]), ("pooled_lasso_fit", ["estimate"])])
+def test_jobs_on_odd_tables(spark, odd, name, columns):
+    pdf = getattr(lasso_jobs, name)(spark, odd).toPandas()
+    assert len(pdf)
+    for c in columns:
+        assert np.isfinite(pdf[c].astype(float)).all()
