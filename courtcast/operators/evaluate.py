@@ -6,7 +6,7 @@ in the same pass over one long forecast table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,21 +14,26 @@ def _hit():
     return F.col("tier") == F.col("actual")
 
 
-def score_rmse(forecast: DataFrame, model_col: str = "model") -> DataFrame:
-    """(model, n, rmse) over rows with both score and actual present."""
+def _rmse_columns() -> list[Column]:
     both = F.col("score").isNotNull() & F.col("actual").isNotNull()
     sq = F.when(both, F.pow(F.col("actual").cast("double") - F.col("score"), 2))
-    return forecast.groupBy(model_col).agg(
-        F.count_if(both).alias("n"), F.sqrt(F.avg(sq)).alias("rmse"))
+    return [F.count_if(both).alias("n"), F.sqrt(F.avg(sq)).alias("rmse")]
+
+
+def _accuracy_columns() -> list[Column]:
+    known = F.col("actual").isNotNull()
+    n, correct = F.count_if(known), F.count_if(known & _hit())
+    return [n.alias("n"), correct.alias("correct"), F.try_divide(correct, n).cast("double").alias("accuracy")]
+
+
+def score_rmse(forecast: DataFrame, model_col: str = "model") -> DataFrame:
+    """(model, n, rmse) over rows with both score and actual present."""
+    return forecast.groupBy(model_col).agg(*_rmse_columns())
 
 
 def tier_accuracy(forecast: DataFrame, model_col: str = "model") -> DataFrame:
     """(model, n, correct, accuracy) over rows with a known actual tier."""
-    known = F.col("actual").isNotNull()
-    return forecast.groupBy(model_col).agg(
-        F.count_if(known).alias("n"),
-        F.count_if(known & _hit()).alias("correct")) \
-        .withColumn("accuracy", F.try_divide(F.col("correct"), F.col("n")).cast("double"))
+    return forecast.groupBy(model_col).agg(*_accuracy_columns())
 
 
 def recall_by_actual(forecast: DataFrame, model_col: str = "model") -> DataFrame:
@@ -47,18 +52,14 @@ def sorted_recall(recall: DataFrame, model_col: str = "model") -> DataFrame:
 
 def leaderboard(forecast: DataFrame, model_col: str = "model") -> DataFrame:
     """(model, rmse, accuracy, accuracy_pct) in one pass."""
-    return (score_rmse(forecast, model_col).drop("n")
-            .join(tier_accuracy(forecast, model_col), model_col, "full_outer")
-            .select(model_col, "rmse", "accuracy", (F.col("accuracy") * 100.0).alias("accuracy_pct")))
-
-
-def comparison(forecast: DataFrame, model_col: str = "model") -> DataFrame:
-    """(model, n, correct, accuracy, accuracy_pct, rmse) over rows with a known actual."""
-    known = forecast.where(F.col("actual").isNotNull())
-    acc = tier_accuracy(known, model_col)
-    err = score_rmse(known, model_col).drop("n")
-    return acc.join(err, model_col, "left").select(
-        model_col, "n", "correct", "accuracy", (F.col("accuracy") * 100.0).alias("accuracy_pct"), "rmse")
+    return comparison(forecast, model_col, known_only=False).select(model_col, "rmse", "accuracy", "accuracy_pct")
+
+
+def comparison(forecast: DataFrame, model_col: str = "model", known_only: bool = True) -> DataFrame:
+    """(model, n, correct, accuracy, accuracy_pct, rmse) in one pass; models without a known actual only on request."""
+    rows = forecast.where(F.col("actual").isNotNull()) if known_only else forecast
+    measured = rows.groupBy(model_col).agg(*_accuracy_columns(), _rmse_columns()[1])
+    return measured.select(model_col, "n", "correct", "accuracy", (F.col("accuracy") * 100.0).alias("accuracy_pct"), "rmse")
 
 
 def accuracy_matrix(recall: DataFrame, models: list[str], model_col: str = "model") -> DataFrame:

@@ -1,3 +1,6 @@
+import pytest
+
+from courtcast.operators import evaluate
 from courtcast.operators.ranking import assign_tiers, jitter_scores, rank_by_score
 
 
@@ -18,3 +21,12 @@ def test_jitter_only_reorders_equal_scores(spark):
     jittered = sorted(jitter_scores(table, ["league_id"], ["team"]).collect(), key=lambda r: r.jittered)
     assert [r.score for r in jittered] == sorted(r[2] for r in rows)
     assert len({r.jittered for r in jittered}) == len(rows)
+
+
+def test_models_are_measured_in_one_pass(spark):
+    rows = [("a", 1.0, 1, 2), ("a", 4.0, 4, 4), ("a", None, None, 3), ("a", 2.0, 2, None), ("b", 1.0, 1, None)]
+    forecast = spark.createDataFrame(rows, "model string, score double, tier int, actual int")
+    board = {r["model"]: (r["rmse"], r["accuracy_pct"]) for r in evaluate.leaderboard(forecast).collect()}
+    assert board["a"] == pytest.approx((0.5 ** 0.5, 100 / 3)) and board["b"] == (None, None)
+    (row,) = evaluate.comparison(forecast).collect()
+    assert (row["model"], row["n"], row["correct"]) == ("a", 3, 1) and row["rmse"] == pytest.approx(0.5 ** 0.5)
