@@ -29,6 +29,8 @@ FEATURES = 4
 HEAD_WORDS = 1 << 19
 SMOOTHING = 2.0
 BLOCK = 1024
+#: Text worked on at a time; every word of it takes some 200 bytes of arrays.
+SLICE_BYTES = 4 << 20
 #: The token that closes a text; no word is empty.
 END = ""
 _LN10 = float(np.log(10))
@@ -153,7 +155,7 @@ def fit_class_weights(texts: DataFrame, text_col: str, rounds: int = 2) -> np.nd
             untrained = not current.any()
             seen, expected = np.zeros((2, *current.shape), np.float32)
             flat = seen.reshape(-1)
-            for _, part in text_slices(batches, text_col):
+            for _, part in text_slices(batches, text_col, SLICE_BYTES):
                 rows, offsets = text_words(part, table)
                 features = context_features(np.ascontiguousarray(rows[:, 0]), offsets)
                 for i in range(FEATURES):
@@ -181,7 +183,7 @@ def count_words(texts: DataFrame, text_col: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table()
-        for _, part in text_slices(batches, text_col):
+        for _, part in text_slices(batches, text_col, SLICE_BYTES):
             rows, _ = text_words(part, table)
             hashes, first, n = np.unique(rows[:, 0], return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(rows[first, 1]), pa.array(n)], names=["hash", "class", "c"])
@@ -228,7 +230,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, hashes, known = shared.value
         table = word_table((hashes, known))
-        for part, texts in text_slices(batches, "_text"):
+        for part, texts in text_slices(batches, "_text", SLICE_BYTES):
             words, offsets = text_words(texts, table)
             features = context_features(np.ascontiguousarray(words[:, 0]), offsets)
             group, count = words[:, 1], words[:, 2]

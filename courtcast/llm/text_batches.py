@@ -20,11 +20,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text_col: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut batches into slices of about ``SLICE_BYTES`` of text (one text at least); null texts read as empty."""
+def text_slices(batches: Iterator[pa.RecordBatch], text_col: str,
+                slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut batches into slices of about ``slice_bytes`` of text (one text at least); null texts read as empty."""
     for batch in batches:
         texts = pc.fill_null(batch.column(batch.schema.get_field_index(text_col)), "")
-        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE_BYTES
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // slice_bytes
         starts = np.flatnonzero(np.diff(group, prepend=-1)) if len(group) else []
         for lo, hi in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(lo, hi - lo), texts.slice(lo, hi - lo)
