@@ -95,9 +95,10 @@ def class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray
 
 def _sum_rows(rows: np.ndarray, at: np.ndarray, out: np.ndarray) -> None:
     """Add every row to the row of ``out`` that ``at`` names."""
-    order = np.argsort(at, kind="stable")
-    starts = np.flatnonzero(np.diff(at[order], prepend=-1))
-    out[at[order][starts]] += np.add.reduceat(rows[order], starts, axis=0)
+    order = np.argsort(at.astype(np.uint16), kind="stable")  # a table has under 2^16 rows, and short keys sort fastest
+    sorted_at = at[order]
+    starts = np.flatnonzero(np.diff(sorted_at, prepend=-1))
+    out[sorted_at[starts]] += np.add.reduceat(rows.take(order, 0), starts, axis=0)
 
 
 def _blocks(kind: int, table: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
@@ -159,8 +160,7 @@ def fit_class_weights(texts: DataFrame, text_col: str, rounds: int = 2) -> np.nd
                 rows, offsets = text_words(part, table)
                 features = context_features(np.ascontiguousarray(rows[:, 0]), offsets)
                 for i in range(FEATURES):
-                    cells, n = np.unique(features[:, i].astype(np.int64) * CLASSES + rows[:, 1], return_counts=True)
-                    flat[cells] += n
+                    flat += np.bincount(features[:, i].astype(np.int64) * CLASSES + rows[:, 1], minlength=len(flat))
                 for at in range(0, 0 if untrained else len(rows), 1 << 15):
                     some = features[at:at + (1 << 15)]
                     chances = class_probabilities(current, some)
