@@ -58,25 +58,34 @@ def _serialise(call_id: pd.Series, name: pd.Series, arguments: pd.Series, schema
     return pd.DataFrame(rows, columns=["problems", "exchange"])
 
 
+@F.pandas_udf(T.StringType())
+def _message(role: pd.Series, content: pd.Series) -> pd.Series:
+    return pd.Series([canonical_json({"content": c, "role": r}) for r, c in zip(role, content)], dtype=object)
+
+
 def call_depths(calls: DataFrame, keys: list[str]) -> DataFrame:
     """How many calls each call builds on, by following ``after`` in doubling steps; null where that leads in a circle.
 
     ``after`` names a call of the same chat, or none if it is null or unknown.
+    ``place`` is the latest turn of a call and those it builds on, null in a circle too.
     """
-    links = calls.select(*keys, "after")
+    links = calls.select(*keys, "after", "turn")
     known = links.select(*[F.col(k).alias(f"_{k}") for k in keys])
     chat, call = keys
     same = (F.col(chat) == F.col(f"_{chat}")) & (F.col("after") == F.col(f"_{call}"))
     state = cut_lineage(links.join(known, same, "left").select(
-        *keys, F.col(f"_{call}").alias("after"), F.col(f"_{call}").isNotNull().cast("long").alias("depth")))
+        *keys, F.col(f"_{call}").alias("after"), F.col(f"_{call}").isNotNull().cast("long").alias("depth"), F.col("turn").alias("place")))
     limit = state.count()
     reach = 1
     while reach <= limit and not state.where("after is not null").isEmpty():
-        onward = state.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("after").alias("_after"), F.col("depth").alias("_depth"))
+        onward = state.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("after").alias("_after"), F.col("depth").alias("_depth"),
+                              F.col("place").alias("_place"))
         state = cut_lineage(state.join(onward, same, "left").select(
-            *keys, F.col("_after").alias("after"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth")))
+            *keys, F.col("_after").alias("after"), (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"),
+            F.greatest("place", "_place").alias("place")))
         reach *= 2
-    return state.select(*keys, F.when(F.col("after").isNull(), F.col("depth")).alias("depth"))
+    ends = F.col("after").isNull()
+    return state.select(*keys, F.when(ends, F.col("depth")).alias("depth"), F.when(ends, F.col("place")).alias("place"))
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -88,7 +97,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``schemas`` has ``name`` and ``parameters`` (a JSON schema), once per tool.
 
     Sorted by ``depth`` and ``turn``, a chat's calls follow all calls that they
-    build on. ``exchange`` is the call with its result (null if there is none)
+    build on; so they do by ``place``, ``depth`` and ``turn``, where each stands
+    at its own turn unless it builds on a later one. ``exchange`` is the call with its result (null if there is none)
     as canonical JSON, ``problems`` lists what is wrong with the arguments. Of
     calls or results that repeat an id in a chat, the earliest counts. Calls
     without a chat or an id are left out.
@@ -104,4 +114,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     linked = (calls.join(answers, keys, "left").join(call_depths(calls, keys), keys)
               .join(schemas.select("name", "parameters"), "name", "left"))
     return linked.withColumn("_s", _serialise("call_id", "name", "arguments", "parameters", "result")).select(
-        *keys, "depth", "turn", F.coalesce("answered", F.lit(False)).alias("answered"), "_s.problems", "_s.exchange")
+        *keys, F.coalesce("place", "turn").alias("place"), "depth", "turn",
+        F.coalesce("answered", F.lit(False)).alias("answered"), "_s.problems", "_s.exchange")
+
+
+def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
+    """Whole chats as canonical JSON: one row per message and per linked tool call.
+
+    ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; the rest is
+    as in ``link_tool_calls``, whose columns are returned, with the JSON of
+    calls and messages in ``entry``. Sorted by ``place``, ``depth`` and ``turn``
+    (nulls first), a chat reads in order, and a message comes before the calls
+    of its turn. Messages have no ``call_id``, ``depth``, ``answered`` or ``problems``.
+    """
+    said = messages.select("conv_id", F.col("turn").alias("place"), "turn", _message("role", "text").alias("entry"))
+    linked = link_tool_calls(calls, results, schemas).withColumnRenamed("exchange", "entry")
+    return linked.unionByName(said, allowMissingColumns=True)

@@ -151,6 +151,21 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert rows[2, "a"].problems == ["name: unknown tool"] and not rows[2, "b"].answered
 
 
+def test_chats_keep_their_messages_around_the_calls(spark):
+    # A made-up chat: call "b" of turn 1 builds on "a" of turn 3, so it moves behind it; one message has no role.
+    messages = spark.createDataFrame([(1, 0, "system", "é\n"), (1, 2, "user", None), (1, 3, "assistant", "calling"), (1, 4, None, "end")],
+                                     "conv_id long, turn long, role string, text string")
+    calls = spark.createDataFrame([(1, "b", 1, "add", "{}", "a"), (1, "a", 3, "add", "{}", None)],
+                                  "conv_id long, call_id string, turn long, name string, arguments string, after string")
+    results = spark.createDataFrame([(1, "a", 3, "3")], "conv_id long, call_id string, turn long, content string")
+    schemas = spark.createDataFrame([("add", "{}")], "name string, parameters string")
+    rows = tool_chat.format_chats(messages, calls, results, schemas).orderBy("place", "depth", "turn").collect()
+    assert [r.entry for r in rows] == [
+        '{"content":"é\\n","role":"system"}', '{"content":null,"role":"user"}', '{"content":"calling","role":"assistant"}',
+        '{"arguments":{},"id":"a","name":"add","result":"3"}', '{"arguments":{},"id":"b","name":"add","result":null}',
+        '{"content":"end","role":null}']
+
+
 def test_piece_counts_equal_greedy_longest_match(docs, empty):
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     vocabulary = set(byte_bpe.read_ranks(path))
