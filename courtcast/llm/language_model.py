@@ -101,80 +101,79 @@ def _sum_rows(rows: np.ndarray, at: np.ndarray, out: np.ndarray) -> None:
     out[sorted_at[starts]] += np.add.reduceat(rows.take(order, 0), starts, axis=0)
 
 
-def _blocks(kind: int, table: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    for at in range(0, len(table), BLOCK):
-        part = table[at:at + BLOCK]
-        if part.any():
-            yield kind, at, part.astype(np.float32).tobytes()
+def _blocks(table: np.ndarray) -> pa.RecordBatch:
+    found = [(at, table[at:at + BLOCK].astype(np.float32).tobytes()) for at in range(0, len(table), BLOCK) if table[at:at + BLOCK].any()]
+    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int32()), pa.array([b for _, b in found], pa.binary())],
+                                      names=["at", "sums"])
 
 
-_SUMS = "kind int, at int, sums binary"
+_SUMS = "at int, sums binary"
 
 
 def _gather(parts: DataFrame) -> np.ndarray:
-    """Add up the weight-table blocks of all tasks; what reaches the driver has the size of two weight tables."""
+    """Add up the weight-table blocks of all tasks; what reaches the driver has the size of one weight table."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[tuple[int, int], np.ndarray] = {}
+        total: dict[int, np.ndarray] = {}
         for batch in batches:
-            for kind, at, sums in zip(*(c.to_pylist() for c in batch.columns)):
+            for at, sums in zip(*(c.to_pylist() for c in batch.columns)):
                 block = np.frombuffer(sums, np.float32)
-                total[kind, at] = total[kind, at] + block if (kind, at) in total else block.astype(np.float64)
+                total[at] = total[at] + block if at in total else block.astype(np.float64)
         if total:
             yield pa.RecordBatch.from_arrays([
-                pa.array([k for k, _ in total], pa.int32()), pa.array([a for _, a in total], pa.int32()),
-                pa.array([b.astype(np.float32).tobytes() for b in total.values()], pa.binary())], names=["kind", "at", "sums"])
+                pa.array(list(total), pa.int32()),
+                pa.array([b.astype(np.float32).tobytes() for b in total.values()], pa.binary())], names=["at", "sums"])
 
-    out = np.zeros((2, 1 + 3 * BUCKETS, CLASSES), np.float32)
-    for r in spread_groups(parts, ["kind", "at"]).mapInArrow(add, _SUMS).collect():
+    out = np.zeros((1 + 3 * BUCKETS, CLASSES), np.float32)
+    for r in spread_groups(parts, ["at"]).mapInArrow(add, _SUMS).collect():
         block = np.frombuffer(r["sums"], np.float32).reshape(-1, CLASSES)
-        out[r["kind"], r["at"]:r["at"] + len(block)] = block
+        out[r["at"]:r["at"] + len(block)] = block
     return out
 
 
-def _batch(kinds: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    columns = list(zip(*kinds)) or [(), (), ()]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()),
-                                       pa.array(columns[2], pa.binary())], names=["kind", "at", "sums"])
-
-
 def fit_class_weights(texts: DataFrame, text_col: str, rounds: int = 2) -> np.ndarray:
-    """Train the class softmax on all ``texts``, each of which serves in one of the update rounds.
+    """Train the class softmax on all ``texts`` in every update round.
 
-    In a round every task adds up how often each feature met each class and
-    how often the current weights expect it to. The logarithm of their ratio,
-    which has the sign of the likelihood's gradient and its zero, then moves
-    the weights by a step that suits a position's number of features.
+    One pass adds up how often each feature met each class; each round after
+    the first adds up how often the current weights expect it to. The logarithm
+    of their ratio, which has the sign of the likelihood's gradient and its
+    zero, then moves the weights by a step that suits a position's number of
+    features. In the first round all classes are equally likely.
     """
-    weights = np.zeros((1 + 3 * BUCKETS, CLASSES), np.float32)
     spark = texts.sparkSession
-    for turn in range(rounds):
+
+    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        table = word_table()
+        for _, part in text_slices(batches, text_col, SLICE_BYTES):
+            rows, offsets = text_words(part, table)
+            yield context_features(np.ascontiguousarray(rows[:, 0]), offsets), rows[:, 1]
+
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((1 + 3 * BUCKETS) * CLASSES, np.float32)
+        for features, group in positions(batches):
+            for i in range(FEATURES):
+                seen += np.bincount(features[:, i].astype(np.int64) * CLASSES + group, minlength=len(seen))
+        yield _blocks(seen.reshape(-1, CLASSES))
+
+    seen = _gather(texts.select(text_col).mapInArrow(observe, _SUMS))
+    weights = 0.5 * np.log((seen + SMOOTHING) / (seen.sum(1, keepdims=True) / CLASSES + SMOOTHING))
+    for _ in range(1, rounds):
         shared = spark.sparkContext.broadcast(weights)
 
-        def observe(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            table, current = word_table(), shared.value
-            untrained = not current.any()
-            seen, expected = np.zeros((2, *current.shape), np.float32)
-            flat = seen.reshape(-1)
-            for _, part in text_slices(batches, text_col, SLICE_BYTES):
-                rows, offsets = text_words(part, table)
-                features = context_features(np.ascontiguousarray(rows[:, 0]), offsets)
-                for i in range(FEATURES):
-                    flat += np.bincount(features[:, i].astype(np.int64) * CLASSES + rows[:, 1], minlength=len(flat))
-                for at in range(0, 0 if untrained else len(rows), 1 << 15):
+        def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            current = shared.value
+            expected = np.zeros(current.shape, np.float32)
+            for features, _ in positions(batches):
+                for at in range(0, len(features), 1 << 15):
                     some = features[at:at + (1 << 15)]
                     chances = class_probabilities(current, some)
                     expected[0] += chances.sum(0)
                     for i in range(1, FEATURES):
                         _sum_rows(chances, some[:, i], expected)
-            yield _batch([*_blocks(0, seen), *_blocks(1, expected)])
-
-        part = texts.where(F.pmod(F.xxhash64(text_col), F.lit(rounds)) == turn).select(text_col)
-        seen, expected = _gather(part.mapInArrow(observe, _SUMS))
-        if not turn:  # without weights, all classes are equally likely
-            expected = np.broadcast_to(seen.sum(1, keepdims=True) / CLASSES, seen.shape)
-        weights = weights + np.log((seen + SMOOTHING) / (expected + SMOOTHING)) * (1.0 / (FEATURES - 1) if turn else 0.5)
-        weights = weights.astype(np.float32)
+            yield _blocks(expected)
+
+        expected = _gather(texts.select(text_col).mapInArrow(expect, _SUMS))
+        weights = weights + np.log((seen + SMOOTHING) / (expected + SMOOTHING)) / (FEATURES - 1)
     return weights
 
 

@@ -5,6 +5,7 @@ import json
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -123,6 +124,16 @@ def test_language_model_counts_and_beats_word_counts(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_class_weights_learn_from_every_text_in_every_round(spark):
+    # Made-up texts, one of them with many copies: in the end, expected class counts over all texts are the observed ones.
+    texts = ["king ring sat", "the cat sat on a mat"] + ["a dog ran over the hill"] * 40
+    weights = language_model.fit_class_weights(spark.createDataFrame([(t,) for t in texts], "text string"), "text", rounds=12)
+    rows, offsets = language_model.text_words(pa.array(texts), language_model.word_table())
+    features = language_model.context_features(np.ascontiguousarray(rows[:, 0]), offsets)
+    expected = language_model.class_probabilities(weights, features).sum(0)
+    assert np.abs(expected - np.bincount(rows[:, 1], minlength=language_model.CLASSES)).max() < 2
+
+
 def test_training_order_is_a_permutation_and_reads_back(spark, docs, empty, scratch_dir):
     for size in (1, 2, 5, 1000, 4097):
         assert sorted(token_shards.permuted(np.arange(size), size, 9)) == list(range(size))
