@@ -4,6 +4,10 @@ A word's probability has two factors: the probability of its class, a softmax
 over hashed features of the words before it, and that of the word within its
 class, from discounted counts that leave a share for unseen words. A word's
 class follows from its spelling, so every word has one, seen or not.
+
+Every pair of a context and a class met in training has a weight of its own.
+The weights form a Spark table that grows with the texts; texts are worked on
+in slices, each of which gets the weights of its own contexts by a join.
 """
 
 from __future__ import annotations
@@ -15,20 +19,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtcast.llm.text_batches import WordTable, text_slices
 from courtcast.session import cut_lineage, spread_groups
 
+#: A pair's key is the feature's hash with the class in its last bits.
 CLASSES = 64
-BUCKETS = 1 << 12
-#: Features of a position: a constant, the word before, the one before that (skipping one), and both together.
-FEATURES = 4
+#: Features of a position: the word before, the one before that (skipping one), and both together.
+FEATURES = 3
 HEAD_WORDS = 1 << 19
 SMOOTHING = 2.0
-BLOCK = 1024
+#: Positions whose class probabilities are held at a time.
+BLOCK = 1 << 14
 #: Text worked on at a time; every word of it takes some 200 bytes of arrays.
 SLICE_BYTES = 4 << 20
 #: The token that closes a text; no word is empty.
@@ -67,114 +72,117 @@ def text_words(texts: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarra
 
 
 def context_features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Rows of the weight table that are active at each position; before a text's start stands nothing."""
+    """Hashes of the features of each position, their last bits empty; before a text's start stands nothing."""
     place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
     bits = hashes.view(np.uint64)
     before = np.where(place > 0, np.roll(bits, 1), np.uint64(1))
     skipped = np.where(place > 1, np.roll(bits, 2), np.uint64(2))
     mixed = (before * np.uint64(0x9E3779B97F4A7C15)) ^ skipped
-    features = np.empty((len(hashes), FEATURES), np.int32)
-    features[:, 0] = 0
+    features = np.empty((len(hashes), FEATURES), np.int64)
     for i, x in enumerate((before, skipped, mixed)):
-        scattered = (x * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - 12)
-        features[:, i + 1] = 1 + i * BUCKETS + scattered.astype(np.int32)
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(i << 58)
+        features[:, i] = ((x ^ (x >> np.uint64(32))) & ~np.uint64(CLASSES - 1)).view(np.int64)
     return features
 
 
-def class_probabilities(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The softmax over classes at each position."""
-    scores = weights[features[:, 1]]
-    for i in range(2, FEATURES):
-        scores += weights[features[:, i]]
-    scores += weights[0]
-    scores -= scores.max(1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(1, keepdims=True)
-    return scores
+def class_probabilities(prior: np.ndarray, pairs: np.ndarray, weights: np.ndarray,
+                        features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The softmax over classes, for a block of positions at a time.
+
+    ``pairs`` is sorted. With each block come the pairs active in it, as places
+    in ``pairs`` and in the flattened block.
+    """
+    known, starts = np.unique(pairs & ~(CLASSES - 1), return_index=True)
+    lengths = np.diff(starts, append=len(pairs))
+    for at in range(0, len(features), BLOCK):
+        wanted = features[at:at + BLOCK]
+        size = len(wanted)
+        entries = cells = np.zeros(0, np.int64)
+        if len(known):
+            found = np.minimum(np.searchsorted(known, wanted.ravel()), len(known) - 1)
+            n = np.where(known[found] == wanted.ravel(), lengths[found], 0)
+            entries = np.arange(n.sum()) + np.repeat(starts[found] - np.cumsum(n) + n, n)
+            cells = np.repeat(np.arange(size * FEATURES) // FEATURES * CLASSES, n) + (pairs[entries] & (CLASSES - 1))
+        scores = np.bincount(cells, weights[entries], size * CLASSES).reshape(size, CLASSES) + prior
+        np.exp(scores - scores.max(1, keepdims=True), out=scores)
+        scores /= scores.sum(1, keepdims=True)
+        yield scores, entries, cells
 
 
-def _sum_rows(rows: np.ndarray, at: np.ndarray, out: np.ndarray) -> None:
-    """Add every row to the row of ``out`` that ``at`` names."""
-    order = np.argsort(at.astype(np.uint16), kind="stable")  # a table has under 2^16 rows, and short keys sort fastest
-    sorted_at = at[order]
-    starts = np.flatnonzero(np.diff(sorted_at, prepend=-1))
-    out[sorted_at[starts]] += np.add.reduceat(rows.take(order, 0), starts, axis=0)
+def _sliced(texts: pa.Table, text_col: str, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words, offsets and features of a slice of texts."""
+    words, offsets = text_words(texts[text_col].combine_chunks(), table)
+    return words, offsets, context_features(np.ascontiguousarray(words[:, 0]), offsets)
 
 
-def _blocks(table: np.ndarray) -> pa.RecordBatch:
-    found = [(at, table[at:at + BLOCK].astype(np.float32).tobytes()) for at in range(0, len(table), BLOCK) if table[at:at + BLOCK].any()]
-    return pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.int32()), pa.array([b for _, b in found], pa.binary())],
-                                      names=["at", "sums"])
+def _sorted_weights(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    pairs = weights["pair"].to_numpy()
+    order = np.argsort(pairs)
+    return pairs[order], weights["weight"].to_numpy()[order]
 
 
-_SUMS = "at int, sums binary"
+def _feature() -> Column:
+    return F.col("pair").bitwiseAND(F.lit(-CLASSES))
 
 
-def _gather(parts: DataFrame) -> np.ndarray:
-    """Add up the weight-table blocks of all tasks; what reaches the driver has the size of one weight table."""
+def slice_weights(texts: DataFrame, text_col: str, weights: DataFrame) -> DataFrame:
+    """The ``pair`` and ``weight`` of all features that occur in each ``_slice`` of ``texts``."""
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, sums in zip(*(c.to_pylist() for c in batch.columns)):
-                block = np.frombuffer(sums, np.float32)
-                total[at] = total[at] + block if at in total else block.astype(np.float64)
-        if total:
-            yield pa.RecordBatch.from_arrays([
-                pa.array(list(total), pa.int32()),
-                pa.array([b.astype(np.float32).tobytes() for b in total.values()], pa.binary())], names=["at", "sums"])
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table()
+        for part, some in text_slices(batches, text_col, SLICE_BYTES):
+            words, offsets = text_words(some, table)
+            features = context_features(np.ascontiguousarray(words[:, 0]), offsets)
+            owner = np.repeat(part.column(part.schema.get_field_index("_slice")).to_numpy(), np.diff(offsets))
+            for number in np.unique(owner):
+                found = np.unique(features[owner == number])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found)], names=["_slice", "feature"])
 
-    out = np.zeros((1 + 3 * BUCKETS, CLASSES), np.float32)
-    for r in spread_groups(parts, ["at"]).mapInArrow(add, _SUMS).collect():
-        block = np.frombuffer(r["sums"], np.float32).reshape(-1, CLASSES)
-        out[r["at"]:r["at"] + len(block)] = block
-    return out
+    needed = texts.select("_slice", text_col).mapInArrow(wanted, "_slice long, feature long").distinct()
+    return needed.join(weights.withColumn("feature", _feature()), "feature").select("_slice", "pair", "weight")
 
 
-def fit_class_weights(texts: DataFrame, text_col: str, rounds: int = 2) -> np.ndarray:
-    """Train the class softmax on all ``texts`` in every update round.
+def fit_class_weights(texts: DataFrame, text_col: str, prior: np.ndarray, rounds: int = 2) -> DataFrame:
+    """Train the class softmax on all ``texts`` in every update round; returns each ``pair`` with its ``weight``.
 
-    One pass adds up how often each feature met each class; each round after
-    the first adds up how often the current weights expect it to. The logarithm
-    of their ratio, which has the sign of the likelihood's gradient and its
-    zero, then moves the weights by a step that suits a position's number of
-    features. In the first round all classes are equally likely.
+    ``prior`` has the logarithm of each class's share, ``_slice`` of ``texts``
+    numbers the slices. One pass counts how often each feature met each class;
+    each round compares that with how often the current weights expect it to.
+    The logarithm of their ratio, which has the sign of the likelihood's
+    gradient and its zero, then moves the weights by a step that suits a
+    position's number of features. The first round expects the prior shares.
     """
-    spark = texts.sparkSession
 
-    def positions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table()
         for _, part in text_slices(batches, text_col, SLICE_BYTES):
-            rows, offsets = text_words(part, table)
-            yield context_features(np.ascontiguousarray(rows[:, 0]), offsets), rows[:, 1]
-
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((1 + 3 * BUCKETS) * CLASSES, np.float32)
-        for features, group in positions(batches):
-            for i in range(FEATURES):
-                seen += np.bincount(features[:, i].astype(np.int64) * CLASSES + group, minlength=len(seen))
-        yield _blocks(seen.reshape(-1, CLASSES))
-
-    seen = _gather(texts.select(text_col).mapInArrow(observe, _SUMS))
-    weights = 0.5 * np.log((seen + SMOOTHING) / (seen.sum(1, keepdims=True) / CLASSES + SMOOTHING))
+            words, offsets = text_words(part, table)
+            features = context_features(np.ascontiguousarray(words[:, 0]), offsets)
+            pairs, n = np.unique(features | words[:, 1:2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "seen"])
+
+    lookup = word_table()  # fills up while a task goes through its slices
+
+    def expect(texts: pa.Table, weights: pa.Table) -> pa.Table:
+        pairs, current = _sorted_weights(weights)
+        expected = np.zeros(len(pairs))
+        for chances, entries, cells in class_probabilities(prior, pairs, current, _sliced(texts, text_col, lookup)[2]):
+            expected += np.bincount(entries, chances.ravel()[cells], len(pairs))
+        return pa.table({"pair": pairs, "expected": expected})
+
+    step = F.log((F.col("seen") + SMOOTHING) / (F.col("expected") + SMOOTHING)) / FEATURES
+    # Slices repeat few pairs, so all pairs of a feature meet in one shuffle and are summed up there.
+    seen = (texts.select(text_col).mapInArrow(observe, "pair long, seen long").withColumn("feature", _feature())
+            .repartition("feature").groupBy("feature", "pair").agg(F.sum("seen").alias("seen")))
+    share = F.element_at(F.lit([float(x) for x in np.exp(prior)]), (F.col("pair").bitwiseAND(F.lit(CLASSES - 1)) + 1).cast("int"))
+    weights = cut_lineage(seen.withColumn("expected", F.sum("seen").over(Window.partitionBy("feature")) * share)
+                          .select("pair", "seen", step.alias("weight")))
     for _ in range(1, rounds):
-        shared = spark.sparkContext.broadcast(weights)
-
-        def expect(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            current = shared.value
-            expected = np.zeros(current.shape, np.float32)
-            for features, _ in positions(batches):
-                for at in range(0, len(features), 1 << 15):
-                    some = features[at:at + (1 << 15)]
-                    chances = class_probabilities(current, some)
-                    expected[0] += chances.sum(0)
-                    for i in range(1, FEATURES):
-                        _sum_rows(chances, some[:, i], expected)
-            yield _blocks(expected)
-
-        expected = _gather(texts.select(text_col).mapInArrow(expect, _SUMS))
-        weights = weights + np.log((seen + SMOOTHING) / (expected + SMOOTHING)) / (FEATURES - 1)
-    return weights
+        expected = (texts.select("_slice", text_col).groupBy("_slice")
+                    .cogroup(slice_weights(texts, text_col, weights).select("_slice", "pair", "weight").groupBy("_slice"))
+                    .applyInArrow(expect, "pair long, expected double").groupBy("pair").agg(F.sum("expected").alias("expected")))
+        weights = cut_lineage(weights.join(expected, "pair").select("pair", "seen", (F.col("weight") + step).alias("weight")))
+    return weights.select("pair", "weight")
 
 
 def count_words(texts: DataFrame, text_col: str) -> DataFrame:
@@ -203,6 +211,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col), F.coalesce(training, F.lit(True)).alias("_train"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    slices = 1 + (rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0) // SLICE_BYTES
+    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(id_col, "_text"), F.lit(slices)))
     counts = cut_lineage(count_words(rows.where("_train"), "_text"))
     classes = np.zeros((CLASSES, 3))
     for r in counts.groupBy("class").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).collect():
@@ -211,10 +221,11 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     # In every class the share of words seen once is what unseen words can expect.
     discount = (classes[:, 2] + 0.5) / (classes[:, 1] + 1)
     unseen = discount * (classes[:, 1] + 1) / (classes[:, 0] + discount)
-    weights = fit_class_weights(rows.where("_train"), "_text")
+    prior = np.log((classes[:, 0] + SMOOTHING) / (total + CLASSES * SMOOTHING))
+    weights = fit_class_weights(rows.where("_train"), "_text", prior)
     # The most frequent words are looked up in the tasks: a table of fixed size.
     head = counts.orderBy(F.col("c").desc(), "hash").limit(HEAD_WORDS).select("hash", "c").toArrow().sort_by("hash")
-    shared = spark.sparkContext.broadcast((weights, head["hash"].to_numpy(), head["c"].to_numpy()))
+    shared = spark.sparkContext.broadcast((head["hash"].to_numpy(), head["c"].to_numpy()))
     size = total + 0.5 * (distinct + 1)
 
     def word_score(count: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -226,40 +237,43 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                            T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
                            T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, hashes, known = shared.value
-        table = word_table((hashes, known))
-        for part, texts in text_slices(batches, "_text", SLICE_BYTES):
-            words, offsets = text_words(texts, table)
-            features = context_features(np.ascontiguousarray(words[:, 0]), offsets)
-            group, count = words[:, 1], words[:, 2]
-            logs = np.empty(len(words))
-            for at in range(0, len(words), 1 << 15):
-                chances = class_probabilities(current, features[at:at + (1 << 15)])
-                logs[at:at + len(chances)] = np.log10(np.maximum(chances[np.arange(len(chances)), group[at:at + len(chances)]], 1e-30))
-            frequent = count > 0
-            logs[frequent] += word_score(count[frequent], group[frequent])
-            starts = offsets[:-1]
-            lengths = np.diff(offsets)
-            base = np.where(frequent, np.log10((count + 0.5) / size), 0.0)
-            rare = np.flatnonzero(~frequent)
-            owner = np.repeat(np.arange(len(texts)), lengths)[rare]
-            # One row for each text and one for each of its rare words, whose counts are joined on later.
-            names = part.column(part.schema.get_field_index("_row"))
-            n, m = len(texts), len(rare)
-            blank = pa.nulls(m, part.schema.field(id_col).type)
-            yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([names, names.take(pa.array(owner))]),
-                pa.array(np.concatenate([names.to_numpy(), words[rare, 0]])),
-                pa.array(np.concatenate([np.full(n, -1), group[rare]])), pa.array(np.ones(n + m, np.int64)),
-                pa.concat_arrays([part.column(part.schema.get_field_index(id_col)), blank]),
-                pa.concat_arrays([pc.invert(part.column(part.schema.get_field_index("_train"))), pa.nulls(m, pa.bool_())]),
-                pa.array(np.concatenate([lengths, np.zeros(m, np.int64)])),
-                pa.array(np.concatenate([np.add.reduceat(frequent.astype(np.int64), starts), np.zeros(m, np.int64)])),
-                pa.array(np.concatenate([np.add.reduceat(base, starts), np.zeros(m)])),
-                pa.array(np.concatenate([np.add.reduceat(logs, starts), np.zeros(m)]))], names=fields.names)
-
-    parts = rows.withColumn("_row", F.monotonically_increasing_id()).mapInArrow(score, fields)
+    tables: list[WordTable] = []  # a task makes one for all its slices
+
+    def score(part: pa.Table, weights: pa.Table) -> pa.Table:
+        if not tables:
+            tables.append(word_table(shared.value))
+        words, offsets, features = _sliced(part, "_text", tables[0])
+        group, count = words[:, 1], words[:, 2]
+        logs = np.empty(len(words))
+        at = 0
+        for chances, _, _ in class_probabilities(prior, *_sorted_weights(weights), features):
+            own = chances[np.arange(len(chances)), group[at:at + len(chances)]]
+            logs[at:at + len(chances)] = np.log10(np.maximum(own, 1e-30))
+            at += len(chances)
+        frequent = count > 0
+        logs[frequent] += word_score(count[frequent], group[frequent])
+        starts = offsets[:-1]
+        lengths = np.diff(offsets)
+        base = np.where(frequent, np.log10((count + 0.5) / size), 0.0)
+        rare = np.flatnonzero(~frequent)
+        owner = np.repeat(np.arange(len(part)), lengths)[rare]
+        # One row for each text and one for each of its rare words, whose counts are joined on later.
+        names = part["_row"].combine_chunks()
+        n, m = len(part), len(rare)
+        blank = pa.nulls(m, part.schema.field(id_col).type)
+        return pa.Table.from_arrays([
+            pa.concat_arrays([names, names.take(pa.array(owner))]),
+            pa.array(np.concatenate([names.to_numpy(), words[rare, 0]])),
+            pa.array(np.concatenate([np.full(n, -1), group[rare]])), pa.array(np.ones(n + m, np.int64)),
+            pa.concat_arrays([part[id_col].combine_chunks(), blank]),
+            pa.concat_arrays([pc.invert(part["_train"].combine_chunks()), pa.nulls(m, pa.bool_())]),
+            pa.array(np.concatenate([lengths, np.zeros(m, np.int64)])),
+            pa.array(np.concatenate([np.add.reduceat(frequent.astype(np.int64), starts), np.zeros(m, np.int64)])),
+            pa.array(np.concatenate([np.add.reduceat(base, starts), np.zeros(m)])),
+            pa.array(np.concatenate([np.add.reduceat(logs, starts), np.zeros(m)]))], names=fields.names)
+
+    parts = (rows.withColumn("_row", F.monotonically_increasing_id()).groupBy("_slice")
+             .cogroup(slice_weights(rows, "_text", weights).groupBy("_slice")).applyInArrow(score, fields))
     share = spark.createDataFrame([(i, float(d), float(s), float(np.log10(u))) for i, (d, s, u) in
                                    enumerate(zip(discount, classes[:, 0] + discount, unseen))],
                                   "class long, discount double, size double, unseen double")

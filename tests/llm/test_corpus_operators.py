@@ -127,11 +127,23 @@ def test_language_model_counts_and_beats_word_counts(spark, docs, empty):
 def test_class_weights_learn_from_every_text_in_every_round(spark):
     # Made-up texts, one of them with many copies: in the end, expected class counts over all texts are the observed ones.
     texts = ["king ring sat", "the cat sat on a mat"] + ["a dog ran over the hill"] * 40
-    weights = language_model.fit_class_weights(spark.createDataFrame([(t,) for t in texts], "text string"), "text", rounds=12)
     rows, offsets = language_model.text_words(pa.array(texts), language_model.word_table())
+    observed = np.bincount(rows[:, 1], minlength=language_model.CLASSES)
+    prior = np.log((observed + 1) / (observed + 1).sum())
+    table = spark.createDataFrame([(t, i % 3) for i, t in enumerate(texts)], "text string, _slice long")
+    weights = language_model.fit_class_weights(table, "text", prior, rounds=12).toPandas().sort_values("pair")
     features = language_model.context_features(np.ascontiguousarray(rows[:, 0]), offsets)
-    expected = language_model.class_probabilities(weights, features).sum(0)
-    assert np.abs(expected - np.bincount(rows[:, 1], minlength=language_model.CLASSES)).max() < 2
+    blocks = language_model.class_probabilities(prior, weights.pair.to_numpy(), weights.weight.to_numpy(), features)
+    assert np.abs(sum(chances.sum(0) for chances, _, _ in blocks) - observed).max() < 2
+
+
+def test_every_context_has_weights_of_its_own(spark):
+    # Made-up texts of two words: 9,000 different first words, and as many contexts that they are part of.
+    table = spark.createDataFrame([(f"first{i} second", i % 4) for i in range(9000)], "text string, _slice long")
+    weights = language_model.fit_class_weights(table, "text", np.zeros(language_model.CLASSES))
+    features = weights.select(F.col("pair").bitwiseAND(F.lit(-language_model.CLASSES))).distinct()
+    # The second word has the first one before it, the end skips it, and each has it in its joint context; 4 more are common to all.
+    assert features.count() == 4 * 9000 + 4
 
 
 def test_training_order_is_a_permutation_and_reads_back(spark, docs, empty, scratch_dir):
