@@ -1,11 +1,11 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
-A word's probability has two factors: the probability of its class, a softmax
-over hashed features of the words before it, and that of the word within its
-class, from discounted counts that leave a share for unseen words. A word's
-class follows from its spelling, so every word has one, seen or not.
+A word is found by steps, each a softmax over branches with hashed features of
+the words before it: first by its last letters, then by its hash. They end at a
+small class of words, within which discounted counts decide that leave a share
+for unseen words. The class follows from the spelling, so every word has one.
 
-Every pair of a context and a class met in training has a weight of its own.
+Every pair of a context and a branch met in training has a weight of its own.
 The weights form a Spark table that grows with the texts; texts are worked on
 in slices, each of which gets the weights of its own contexts by a join.
 """
@@ -26,12 +26,19 @@ from pyspark.sql import types as T
 from courtcast.llm.text_batches import WordTable, text_slices
 from courtcast.session import cut_lineage, spread_groups
 
-#: A pair's key is the feature's hash with the class in its last bits.
-CLASSES = 64
+#: Branches of a step. A pair's key is the feature's hash with the branch in its last bits.
+BRANCHES = 64
+#: Steps to a word's class; by the last, most words but rare ones of large corpora are alone.
+STEPS = 3
+CLASSES = BRANCHES ** STEPS
+#: The number of the first node of each step; a node is a place where a branch is chosen.
+NODES = [(BRANCHES ** k - 1) // (BRANCHES - 1) for k in range(STEPS)]
 #: Features of a position: the word before, the one before that (skipping one), and both together.
 FEATURES = 3
 HEAD_WORDS = 1 << 19
 SMOOTHING = 2.0
+#: Added to the count of every branch of a node.
+SHARE = 0.05
 #: Positions whose class probabilities are held at a time.
 BLOCK = 1 << 14
 #: Text worked on at a time; every word of it takes some 200 bytes of arrays.
@@ -41,9 +48,9 @@ END = ""
 _LN10 = float(np.log(10))
 
 
-def word_class(word: str) -> int:
-    """Class 0 is the end of a text; other words are classed by their last letters."""
-    return 0 if word == END else 1 + zlib.crc32(word[-2:].encode()) % (CLASSES - 1)
+def first_branch(word: str) -> int:
+    """Branch 0 leads to the end of a text; other words part by their last letters."""
+    return 0 if word == END else 1 + zlib.crc32(word[-2:].encode()) % (BRANCHES - 1)
 
 
 def word_table(head: tuple[np.ndarray, np.ndarray] | None = None) -> WordTable:
@@ -53,7 +60,8 @@ def word_table(head: tuple[np.ndarray, np.ndarray] | None = None) -> WordTable:
         rows = np.zeros((len(words), 3), np.int64)
         if words:
             rows[:, 0] = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64)
-            rows[:, 1] = [word_class(w) for w in words]
+            below = CLASSES // BRANCHES
+            rows[:, 1] = np.array([first_branch(w) for w in words]) * below + (rows[:, 0] & (below - 1))
             if head is not None and len(head[0]):
                 at = np.minimum(np.searchsorted(head[0], rows[:, 0]), len(head[0]) - 1)
                 rows[:, 2] = np.where(head[0][at] == rows[:, 0], head[1][at], 0)
@@ -81,18 +89,31 @@ def context_features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     features = np.empty((len(hashes), FEATURES), np.int64)
     for i, x in enumerate((before, skipped, mixed)):
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(i << 58)
-        features[:, i] = ((x ^ (x >> np.uint64(32))) & ~np.uint64(CLASSES - 1)).view(np.int64)
+        features[:, i] = ((x ^ (x >> np.uint64(32))) & ~np.uint64(BRANCHES - 1)).view(np.int64)
     return features
 
 
-def class_probabilities(prior: np.ndarray, pairs: np.ndarray, weights: np.ndarray,
-                        features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The softmax over classes, for a block of positions at a time.
+def choices(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, node and branch of every step of every word, in order; each node has features of its own."""
+    context = context_features(np.ascontiguousarray(words[:, 0]), offsets).view(np.uint64)
+    features = np.empty((len(words), STEPS, FEATURES), np.int64)
+    nodes, branches = np.empty((2, len(words), STEPS), np.int64)
+    for k in range(STEPS):
+        onward = words[:, 1] // BRANCHES ** (STEPS - k - 1)
+        nodes[:, k], branches[:, k] = NODES[k] + onward // BRANCHES, onward % BRANCHES
+        x = (context ^ (nodes[:, k:k + 1].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+        features[:, k] = ((x ^ (x >> np.uint64(32))) & ~np.uint64(BRANCHES - 1)).view(np.int64)
+    return features.reshape(-1, FEATURES), nodes.ravel(), branches.ravel()
+
+
+def branch_probabilities(prior: np.ndarray, pairs: np.ndarray, weights: np.ndarray,
+                        features: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The softmax over branches, for a block of choices at a time; ``prior`` has a row for each node.
 
     ``pairs`` is sorted. With each block come the pairs active in it, as places
     in ``pairs`` and in the flattened block.
     """
-    known, starts = np.unique(pairs & ~(CLASSES - 1), return_index=True)
+    known, starts = np.unique(pairs & ~(BRANCHES - 1), return_index=True)
     lengths = np.diff(starts, append=len(pairs))
     for at in range(0, len(features), BLOCK):
         wanted = features[at:at + BLOCK]
@@ -102,17 +123,17 @@ def class_probabilities(prior: np.ndarray, pairs: np.ndarray, weights: np.ndarra
             found = np.minimum(np.searchsorted(known, wanted.ravel()), len(known) - 1)
             n = np.where(known[found] == wanted.ravel(), lengths[found], 0)
             entries = np.arange(n.sum()) + np.repeat(starts[found] - np.cumsum(n) + n, n)
-            cells = np.repeat(np.arange(size * FEATURES) // FEATURES * CLASSES, n) + (pairs[entries] & (CLASSES - 1))
-        scores = np.bincount(cells, weights[entries], size * CLASSES).reshape(size, CLASSES) + prior
+            cells = np.repeat(np.arange(size * FEATURES) // FEATURES * BRANCHES, n) + (pairs[entries] & (BRANCHES - 1))
+        scores = np.bincount(cells, weights[entries], size * BRANCHES).reshape(size, BRANCHES) + prior[nodes[at:at + BLOCK]]
         np.exp(scores - scores.max(1, keepdims=True), out=scores)
         scores /= scores.sum(1, keepdims=True)
         yield scores, entries, cells
 
 
-def _sliced(texts: pa.Table, text_col: str, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words, offsets and features of a slice of texts."""
-    words, offsets = text_words(texts[text_col].combine_chunks(), table)
-    return words, offsets, context_features(np.ascontiguousarray(words[:, 0]), offsets)
+def branch_priors(counts: np.ndarray) -> np.ndarray:
+    """For each node the logarithms of its branches' shares, from the word counts of all classes."""
+    sums = np.concatenate([counts.reshape(BRANCHES ** k, BRANCHES, -1).sum(2) for k in range(STEPS)]) + SHARE
+    return np.log(sums / sums.sum(1, keepdims=True))
 
 
 def _sorted_weights(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +143,7 @@ def _sorted_weights(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _feature() -> Column:
-    return F.col("pair").bitwiseAND(F.lit(-CLASSES))
+    return F.col("pair").bitwiseAND(F.lit(-BRANCHES))
 
 
 def slice_weights(texts: DataFrame, text_col: str, weights: DataFrame) -> DataFrame:
@@ -132,21 +153,22 @@ def slice_weights(texts: DataFrame, text_col: str, weights: DataFrame) -> DataFr
         table = word_table()
         for part, some in text_slices(batches, text_col, SLICE_BYTES):
             words, offsets = text_words(some, table)
-            features = context_features(np.ascontiguousarray(words[:, 0]), offsets)
-            owner = np.repeat(part.column(part.schema.get_field_index("_slice")).to_numpy(), np.diff(offsets))
+            features = choices(words, offsets)[0]
+            owner = np.repeat(part.column(part.schema.get_field_index("_slice")).to_numpy(), np.diff(offsets) * STEPS)
             for number in np.unique(owner):
                 found = np.unique(features[owner == number])
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found)], names=["_slice", "feature"])
 
     needed = texts.select("_slice", text_col).mapInArrow(wanted, "_slice long, feature long").distinct()
-    return needed.join(weights.withColumn("feature", _feature()), "feature").select("_slice", "pair", "weight")
+    # Spark takes these tables for small, as it can't see what the tasks make of a text.
+    return needed.hint("merge").join(weights.withColumn("feature", _feature()), "feature").select("_slice", "pair", "weight")
 
 
-def fit_class_weights(texts: DataFrame, text_col: str, prior: np.ndarray, rounds: int = 2) -> DataFrame:
-    """Train the class softmax on all ``texts`` in every update round; returns each ``pair`` with its ``weight``.
+def fit_branch_weights(texts: DataFrame, text_col: str, prior: np.ndarray, rounds: int = 2) -> DataFrame:
+    """Train the softmax of all steps on all ``texts`` in every update round; returns each ``pair`` with its ``weight``.
 
-    ``prior`` has the logarithm of each class's share, ``_slice`` of ``texts``
-    numbers the slices. One pass counts how often each feature met each class;
+    ``prior`` comes from ``branch_priors``, ``_slice`` of ``texts``
+    numbers the slices. One pass counts how often each feature met each branch;
     each round compares that with how often the current weights expect it to.
     The logarithm of their ratio, which has the sign of the likelihood's
     gradient and its zero, then moves the weights by a step that suits a
@@ -157,31 +179,32 @@ def fit_class_weights(texts: DataFrame, text_col: str, prior: np.ndarray, rounds
         table = word_table()
         for _, part in text_slices(batches, text_col, SLICE_BYTES):
             words, offsets = text_words(part, table)
-            features = context_features(np.ascontiguousarray(words[:, 0]), offsets)
-            pairs, n = np.unique(features | words[:, 1:2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "seen"])
+            features, nodes, branches = choices(words, offsets)
+            pairs, first, n = np.unique(features | branches[:, None], return_index=True, return_counts=True)
+            share = np.exp(prior[nodes, branches])[first // FEATURES]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n), pa.array(share)], names=["pair", "seen", "share"])
 
     lookup = word_table()  # fills up while a task goes through its slices
 
     def expect(texts: pa.Table, weights: pa.Table) -> pa.Table:
         pairs, current = _sorted_weights(weights)
         expected = np.zeros(len(pairs))
-        for chances, entries, cells in class_probabilities(prior, pairs, current, _sliced(texts, text_col, lookup)[2]):
+        features, nodes, _ = choices(*text_words(texts[text_col].combine_chunks(), lookup))
+        for chances, entries, cells in branch_probabilities(prior, pairs, current, features, nodes):
             expected += np.bincount(entries, chances.ravel()[cells], len(pairs))
         return pa.table({"pair": pairs, "expected": expected})
 
     step = F.log((F.col("seen") + SMOOTHING) / (F.col("expected") + SMOOTHING)) / FEATURES
     # Slices repeat few pairs, so all pairs of a feature meet in one shuffle and are summed up there.
-    seen = (texts.select(text_col).mapInArrow(observe, "pair long, seen long").withColumn("feature", _feature())
-            .repartition("feature").groupBy("feature", "pair").agg(F.sum("seen").alias("seen")))
-    share = F.element_at(F.lit([float(x) for x in np.exp(prior)]), (F.col("pair").bitwiseAND(F.lit(CLASSES - 1)) + 1).cast("int"))
-    weights = cut_lineage(seen.withColumn("expected", F.sum("seen").over(Window.partitionBy("feature")) * share)
+    seen = (texts.select(text_col).mapInArrow(observe, "pair long, seen long, share double").withColumn("feature", _feature())
+            .repartition("feature").groupBy("feature", "pair").agg(F.sum("seen").alias("seen"), F.max("share").alias("share")))
+    weights = cut_lineage(seen.withColumn("expected", F.sum("seen").over(Window.partitionBy("feature")) * F.col("share"))
                           .select("pair", "seen", step.alias("weight")))
     for _ in range(1, rounds):
         expected = (texts.select("_slice", text_col).groupBy("_slice")
                     .cogroup(slice_weights(texts, text_col, weights).select("_slice", "pair", "weight").groupBy("_slice"))
                     .applyInArrow(expect, "pair long, expected double").groupBy("pair").agg(F.sum("expected").alias("expected")))
-        weights = cut_lineage(weights.join(expected, "pair").select("pair", "seen", (F.col("weight") + step).alias("weight")))
+        weights = cut_lineage(weights.hint("merge").join(expected, "pair").select("pair", "seen", (F.col("weight") + step).alias("weight")))
     return weights.select("pair", "weight")
 
 
@@ -215,14 +238,14 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     rows = rows.withColumn("_slice", F.pmod(F.xxhash64(id_col, "_text"), F.lit(slices)))
     counts = cut_lineage(count_words(rows.where("_train"), "_text"))
     classes = np.zeros((CLASSES, 3))
-    for r in counts.groupBy("class").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).collect():
-        classes[r["class"]] = r["n"], r["v"], r["once"]
+    found = counts.groupBy("class").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).toArrow()
+    classes[found["class"].to_numpy()] = np.column_stack([found[c].to_numpy() for c in ("n", "v", "once")])
     total, distinct = int(classes[:, 0].sum()), int(classes[:, 1].sum())
     # In every class the share of words seen once is what unseen words can expect.
     discount = (classes[:, 2] + 0.5) / (classes[:, 1] + 1)
     unseen = discount * (classes[:, 1] + 1) / (classes[:, 0] + discount)
-    prior = np.log((classes[:, 0] + SMOOTHING) / (total + CLASSES * SMOOTHING))
-    weights = fit_class_weights(rows.where("_train"), "_text", prior)
+    prior = branch_priors(classes[:, 0])
+    weights = fit_branch_weights(rows.where("_train"), "_text", prior)
     # The most frequent words are looked up in the tasks: a table of fixed size.
     head = counts.orderBy(F.col("c").desc(), "hash").limit(HEAD_WORDS).select("hash", "c").toArrow().sort_by("hash")
     shared = spark.sparkContext.broadcast((head["hash"].to_numpy(), head["c"].to_numpy()))
@@ -242,14 +265,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def score(part: pa.Table, weights: pa.Table) -> pa.Table:
         if not tables:
             tables.append(word_table(shared.value))
-        words, offsets, features = _sliced(part, "_text", tables[0])
+        words, offsets = text_words(part["_text"].combine_chunks(), tables[0])
+        features, nodes, branches = choices(words, offsets)
         group, count = words[:, 1], words[:, 2]
-        logs = np.empty(len(words))
+        logs = np.empty(len(nodes))
         at = 0
-        for chances, _, _ in class_probabilities(prior, *_sorted_weights(weights), features):
-            own = chances[np.arange(len(chances)), group[at:at + len(chances)]]
+        for chances, _, _ in branch_probabilities(prior, *_sorted_weights(weights), features, nodes):
+            own = chances[np.arange(len(chances)), branches[at:at + len(chances)]]
             logs[at:at + len(chances)] = np.log10(np.maximum(own, 1e-30))
             at += len(chances)
+        logs = logs.reshape(-1, STEPS).sum(1)
         frequent = count > 0
         logs[frequent] += word_score(count[frequent], group[frequent])
         starts = offsets[:-1]
@@ -274,9 +299,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     parts = (rows.withColumn("_row", F.monotonically_increasing_id()).groupBy("_slice")
              .cogroup(slice_weights(rows, "_text", weights).groupBy("_slice")).applyInArrow(score, fields))
-    share = spark.createDataFrame([(i, float(d), float(s), float(np.log10(u))) for i, (d, s, u) in
-                                   enumerate(zip(discount, classes[:, 0] + discount, unseen))],
-                                  "class long, discount double, size double, unseen double")
+    share = spark.createDataFrame(pa.table({"class": np.arange(CLASSES), "discount": discount, "size": classes[:, 0] + discount,
+                                            "unseen": np.log10(unseen)}))
     looked_up = parts.join(counts.select("hash", "class", "c"), ["hash", "class"], "left").join(F.broadcast(share), "class", "left")
     c = F.coalesce("c", F.lit(0))
     rare = F.col("class") >= 0

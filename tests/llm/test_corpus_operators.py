@@ -124,26 +124,38 @@ def test_language_model_counts_and_beats_word_counts(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
-def test_class_weights_learn_from_every_text_in_every_round(spark):
-    # Made-up texts, one of them with many copies: in the end, expected class counts over all texts are the observed ones.
+def test_weights_learn_from_every_text_in_every_round(spark):
+    # Made-up texts, one of them with many copies: in the end, expected first branches over all texts are the observed ones.
     texts = ["king ring sat", "the cat sat on a mat"] + ["a dog ran over the hill"] * 40
     rows, offsets = language_model.text_words(pa.array(texts), language_model.word_table())
-    observed = np.bincount(rows[:, 1], minlength=language_model.CLASSES)
-    prior = np.log((observed + 1) / (observed + 1).sum())
+    features, nodes, branches = language_model.choices(rows, offsets)
+    prior = language_model.branch_priors(np.bincount(rows[:, 1], minlength=language_model.CLASSES))
     table = spark.createDataFrame([(t, i % 3) for i, t in enumerate(texts)], "text string, _slice long")
-    weights = language_model.fit_class_weights(table, "text", prior, rounds=12).toPandas().sort_values("pair")
-    features = language_model.context_features(np.ascontiguousarray(rows[:, 0]), offsets)
-    blocks = language_model.class_probabilities(prior, weights.pair.to_numpy(), weights.weight.to_numpy(), features)
-    assert np.abs(sum(chances.sum(0) for chances, _, _ in blocks) - observed).max() < 2
+    weights = language_model.fit_branch_weights(table, "text", prior, rounds=12).toPandas().sort_values("pair")
+    blocks = language_model.branch_probabilities(prior, weights.pair.to_numpy(), weights.weight.to_numpy(), features, nodes)
+    expected = np.concatenate([chances for chances, _, _ in blocks])[nodes == 0].sum(0)
+    assert np.abs(expected - np.bincount(branches[nodes == 0], minlength=language_model.BRANCHES)).max() < 2
 
 
 def test_every_context_has_weights_of_its_own(spark):
     # Made-up texts of two words: 9,000 different first words, and as many contexts that they are part of.
-    table = spark.createDataFrame([(f"first{i} second", i % 4) for i in range(9000)], "text string, _slice long")
-    weights = language_model.fit_class_weights(table, "text", np.zeros(language_model.CLASSES))
-    features = weights.select(F.col("pair").bitwiseAND(F.lit(-language_model.CLASSES))).distinct()
+    texts = [f"first{i} second" for i in range(9000)]
+    features, nodes, _ = language_model.choices(*language_model.text_words(pa.array(texts), language_model.word_table()))
     # The second word has the first one before it, the end skips it, and each has it in its joint context; 4 more are common to all.
-    assert features.count() == 4 * 9000 + 4
+    assert len(np.unique(features[nodes == 0])) == 4 * 9000 + 4
+    table = spark.createDataFrame([(t, i % 4) for i, t in enumerate(texts)], "text string, _slice long")
+    weights = language_model.fit_branch_weights(table, "text", language_model.branch_priors(np.zeros(language_model.CLASSES)))
+    found = weights.select(F.col("pair").bitwiseAND(F.lit(-language_model.BRANCHES))).distinct()
+    assert found.count() == len(np.unique(features))
+
+
+def test_context_favours_a_word_over_others_with_its_ending(spark):
+    # Made-up texts: "red" is followed by "boating", "blue" by "skating"; both are equally frequent and end alike.
+    texts = [(i, "red boating" if i % 2 else "blue skating") for i in range(400)] + [(1000, "red skating"), (1001, "blue boating")]
+    rows = language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 1000)
+    score = {r.doc_id: r.score for r in rows.collect()}
+    # Word counts cancel out; what the end of the text makes of the pairs before it stays under 0.2.
+    assert score[1] + score[0] > score[1000] + score[1001] + 0.5
 
 
 def test_training_order_is_a_permutation_and_reads_back(spark, docs, empty, scratch_dir):
