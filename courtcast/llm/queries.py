@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from courtcast.llm.byte_bpe import decode_ids, encode_texts
 from courtcast.llm.exact_dedup import exact_duplicates
+from courtcast.llm.filter_audit import audit_filters, failure_counts
 from courtcast.llm.language_model import score_texts
+from courtcast.llm.lexical_search import rank_documents
 from courtcast.llm.packing import pack_documents
+from courtcast.llm.personal_data import KINDS, personal_data, span_text
 from courtcast.llm.simhash import simhash_components
 from courtcast.llm.text_batches import tokenizer_file
 from courtcast.llm.token_shards import token_sequences, write_training_order
@@ -74,3 +77,20 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(docs, learning_rows(read_table(spark, root, "labels")))
     return model.score(docs.select("doc_id", "text"), score_col="score").select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters keep, remove and lose at every step of all their orders, per language."""
+    return audit_filters(failure_counts(read_table(spark, root, "documents"), read_table(spark, root, "labels")))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"), k=10)
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's personal data: how many strict matches of each kind, their digest, and all spans."""
+    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return personal_data(read_table(spark, root, "documents")).select(
+        "doc_id", *counts, F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
