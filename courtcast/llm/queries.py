@@ -91,6 +91,7 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Every document's personal data: how many strict matches of each kind, their digest, and all spans."""
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return personal_data(read_table(spark, root, "documents")).select(
         "doc_id", *counts, F.sha2(span_text("base"), 256).alias("base_sha256"), span_text("spans").alias("spans"))
