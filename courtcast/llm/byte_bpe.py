@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-import hashlib
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -40,14 +40,29 @@ def byte_characters() -> list[str]:
 
 
 def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Merge the leftmost pair of lowest rank until none is left."""
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == len(ranks):
-            break
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
-    return [ranks[p] for p in parts]
+    """Merge the leftmost pair of lowest rank until none is left.
+
+    Pairs wait in a heap and parts are linked, so time grows little faster
+    than the piece. A pair is named by its two ends and the border between; it
+    is stale once one of its parts has merged with another.
+    """
+    ends = list(range(1, len(piece) + 1))  # by a part's start: where it ends
+    starts = list(range(-1, len(piece)))  # by a part's end: where it starts
+    pairs = [(ranks[piece[i:i + 2]], i, i + 1, i + 2) for i in range(len(piece) - 1) if piece[i:i + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, start, border, end = heapq.heappop(pairs)
+        if ends[start] != border or ends[border] != end:
+            continue
+        ends[start], starts[end], ends[border] = end, start, -1
+        for a, b, c in ((starts[start], start, end), (start, end, ends[end] if end < len(piece) else -1)):
+            if a >= 0 and c >= 0 and piece[a:c] in ranks:
+                heapq.heappush(pairs, (ranks[piece[a:c]], a, b, c))
+    merged, at = [], 0
+    while at < len(piece):
+        merged.append(ranks[piece[at:ends[at]]])
+        at = ends[at]
+    return merged
 
 
 class ByteCodec:
@@ -62,6 +77,7 @@ class ByteCodec:
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
         self.tokens = read_ranks(ranks_path)
         self.ranks = {token: i for i, token in enumerate(self.tokens)}
+        self.token_bytes = np.fromiter(map(len, self.tokens), np.int64, len(self.tokens))
         characters = byte_characters()
 
         def spell(token: bytes) -> str:
@@ -104,6 +120,12 @@ class ByteCodec:
         """The bytes of the tokens; a character split over tokens is whole again once they are joined."""
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
+    def character_offsets(self, ids: np.ndarray, text: str) -> np.ndarray:
+        """The character in which each token of ``text`` begins; tokens that split a character share it."""
+        data = np.frombuffer(text.encode(), np.uint8)
+        character = np.cumsum((data & 0xC0) != 0x80) - 1
+        return character[np.cumsum(self.token_bytes[ids]) - self.token_bytes[ids]]
+
 
 @lru_cache(maxsize=1)
 def codec(ranks_path: str) -> ByteCodec:
@@ -111,17 +133,30 @@ def codec(ranks_path: str) -> ByteCodec:
     return ByteCodec(ranks_path)
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text: its id and ``ids`` (little-endian unsigned 32-bit); null reads as empty, which has none."""
-    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType())])
+def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 with_offsets: bool = False, with_decoded: bool = False) -> DataFrame:
+    """Encode every whole text: its id and ``ids`` (little-endian unsigned 32-bit); null reads as empty, which has none.
+
+    On request also ``offsets``, the character in which each token begins, and
+    ``text_bytes``, what the ids decode to, in the same pass over the texts.
+    """
+    extra = [("offsets", T.ArrayType(T.IntegerType()), with_offsets), ("text_bytes", T.BinaryType(), with_decoded)]
+    schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("ids", T.BinaryType()),
+                           *[T.StructField(name, kind) for name, kind, wanted in extra if wanted]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks_path)
         for part, texts in text_slices(batches, text_col):
             ids, ends = own.encode(texts)
-            rows = [ids[a:b].astype("<u4").tobytes() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(part.schema.get_field_index(id_col)), pa.array(rows, pa.binary())], names=[id_col, "ids"])
+            rows = [ids[a:b] for a, b in zip(ends, ends[1:])]
+            columns = [part.column(part.schema.get_field_index(id_col)),
+                       pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary())]
+            if with_offsets:
+                columns.append(pa.array([own.character_offsets(r, t.as_py()) for r, t in zip(rows, texts)], pa.list_(pa.int32())))
+            if with_decoded:
+                columns.append(pa.array(map(own.decode, rows), pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        own.table.clear()
 
     return docs.select(id_col, text_col).mapInArrow(encode, schema)
 

@@ -56,5 +56,6 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs`` that ``exact_duplicates`` keeps, with all their columns."""
     kept = (exact_duplicates(docs, id_col, text_col).where("kept")
             .select(F.xxhash64(id_col).alias("_key"), F.unhex("text_sha256").alias("_sha")))
-    keyed = docs.select(*docs.columns, F.xxhash64(id_col).alias("_key"), _text_digest(text_col)[0])
-    return keyed.join(kept, ["_key", "_sha"], "left_semi").dropDuplicates(["_key", "_sha"]).select(*docs.columns)
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.xxhash64(id_col).alias("_key"),
+                        _text_digest(text_col)[0])
+    return keyed.join(kept, ["_key", "_sha"], "left_semi").dropDuplicates(["_key", "_sha"]).select("_doc.*")

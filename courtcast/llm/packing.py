@@ -47,8 +47,8 @@ class WordTokenizer:
         self.whole.encode_special_tokens = self.merger.encode_special_tokens = True
         self.merger.normalizer = normalizers.Sequence([])
         self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts = WordTable(lambda parts: self._ids(self.merger, parts), limit=600_000)
-        self.words = WordTable(self._word_ids, limit=500_000)
+        self.parts = WordTable(lambda parts: self._ids(self.merger, parts), limit_bytes=32 << 20)
+        self.words = WordTable(self._word_ids, limit_bytes=48 << 20)
 
     @staticmethod
     def _ids(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,10 +73,16 @@ class WordTokenizer:
         return np.diff(ends), ids
 
 
+    def clear(self) -> None:
+        """Forget all words and parts, at the end of a task."""
+        self.words.clear()
+        self.parts.clear()
+
+
 @lru_cache(maxsize=1)
-def word_id_table(tokenizer_path: str) -> WordTable:
-    """The worker's table of word ids, built once."""
-    return WordTokenizer(tokenizer_path).words
+def word_tokenizer(tokenizer_path: str) -> WordTokenizer:
+    """The worker's tokenizer, built once."""
+    return WordTokenizer(tokenizer_path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int = 4096,
@@ -94,9 +100,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
         fields.append(T.StructField("ids", T.BinaryType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_id_table(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         for part, texts in text_slices(batches, text_col):
-            values, ends = table.values_of(space_separated(texts))
+            values, ends = tokenizer.words.values_of(space_separated(texts))
             rows, start, length, crc, total, binary = [], [], [], [], [], []
             for row in range(len(texts)):
                 ids = np.append(values[ends[row]:ends[row + 1]], np.uint32(end_id)).astype("<u4")
@@ -114,6 +120,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
             if with_ids:
                 columns.append(pa.array(binary, pa.binary()))
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in fields])
+        tokenizer.clear()
 
     return docs.select(id_col, text_col).mapInArrow(cut, T.StructType(fields))
 
@@ -164,29 +171,32 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, order_cols: tuple[str,
 
     A length that a large share of pieces has is ranked in slices, so no task
     sorts it whole. Pieces that tie in ``order_cols`` may take each other's place.
+    Other columns pass through, whatever their names; an older ``sequence_id`` or ``offset`` is replaced.
     """
     spark = pieces.sparkSession
     slices = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pieces = pieces.withColumn("_slice", F.pmod(F.xxhash64(*order_cols), F.lit(slices)).cast("int"))
-    counts = pieces.groupBy("length", "_slice").agg(F.count("*").alias("_n"))
-    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
+    carried = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = pieces.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("_piece"), F.col("length").alias("_length"),
+                           F.pmod(F.xxhash64(*order_cols), F.lit(slices)).cast("int").alias("_slice"))
+    counts = pieces.groupBy("_length", "_slice").agg(F.count("*").alias("_n"))
+    histogram = {r["_length"]: r["n"] for r in counts.groupBy("_length").agg(F.sum("_n").alias("n")).collect()}
     slots = pattern_slots(shortest_pack_first(histogram, capacity))
     plan = spark.createDataFrame(
-        slots, "_length long, _first long, _end long, _sequence long, _each long, _offset long")
-    earlier = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        slots, "_size long, _first long, _end long, _sequence long, _each long, _offset long")
+    earlier = Window.partitionBy("_length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    within = Window.partitionBy("length", "_slice").orderBy(*order_cols)
+    within = Window.partitionBy("_length", "_slice").orderBy(*[F.col("_piece")[c] for c in order_cols])
     ranked = (pieces.withColumn("_row", F.row_number().over(within) - 1)
-              .join(counts, ["length", "_slice"])
+              .join(counts, ["_length", "_slice"])
               .withColumn("_rank", F.col("_row") + F.col("_before")))
     # The plan has a few rows per distinct length, so its size depends on the capacity alone.
-    placed = ranked.join(F.broadcast(plan), (F.col("length") == F.col("_length"))
+    placed = ranked.join(F.broadcast(plan), (F.col("_length") == F.col("_size"))
                          & (F.col("_rank") >= F.col("_first")) & (F.col("_rank") < F.col("_end")))
     step = F.col("_rank") - F.col("_first")
     return placed.select(
-        *[c for c in pieces.columns if c != "_slice"],
+        "_piece.*",
         (F.col("_sequence") + F.floor(step / F.col("_each"))).alias("sequence_id"),
-        (F.col("_offset") + (step % F.col("_each")) * F.col("length")).alias("offset"))
+        (F.col("_offset") + (step % F.col("_each")) * F.col("_length")).alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capacity: int = 4096,

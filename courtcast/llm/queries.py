@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm.byte_bpe import decode_ids, encode_texts
+from courtcast.llm.byte_bpe import encode_texts
 from courtcast.llm.exact_dedup import exact_duplicates
 from courtcast.llm.filter_audit import audit_filters, failure_counts
 from courtcast.llm.language_model import score_texts
@@ -31,8 +31,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document's byte-level BPE ids and the text they decode to, as digests."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, root, "documents"), ranks), ranks)
+    decoded = encode_texts(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), with_decoded=True)
     return decoded.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"))
 

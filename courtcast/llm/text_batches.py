@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 _UNICODE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
@@ -47,15 +47,25 @@ class WordTable:
     """Remembers a ragged array of values for each word seen by this worker.
 
     ``compute`` takes new distinct words and returns their value counts and
-    the values one after another. The first ``limit`` words stay for good,
-    which in natural text are nearly all frequent ones; later ones are worked
-    out again when they return, so memory is bounded and results never differ.
+    the values one after another. The first words that fit in ``limit_bytes``
+    stay, which in natural text are nearly all frequent ones; later ones are
+    worked out again when they return, so memory is bounded and results never
+    differ. A task calls ``clear`` at its end, so that the worker's next tasks
+    have that memory.
     """
 
-    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
-        self.compute, self.limit = compute, limit
+    # A dictionary entry, its key's header and number, and the word's count.
+    ENTRY_BYTES = 150
+
+    def __init__(self, compute: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit_bytes: int = 40 << 20):
+        self.compute, self.limit_bytes = compute, limit_bytes
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all words."""
         self.slot_of: dict[str, int] = {}
-        self.lengths, self.values = compute([])
+        self.used_bytes = 0
+        self.lengths, self.values = self.compute([])
 
     def values_of(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All values of the words of all texts in order, and where those of each text begin and end."""
@@ -69,9 +79,11 @@ class WordTable:
             slots[missing] = np.arange(first, first + len(new))
             more_lengths, more_values = self.compute(new)
             lengths, values = np.concatenate([lengths, more_lengths]), np.concatenate([values, more_values])
-            room = max(0, self.limit - first)
+            cost = np.cumsum(self.ENTRY_BYTES + 2 * np.fromiter(map(len, new), np.int64, len(new)) + 4 * more_lengths)
+            room = int(np.searchsorted(cost, self.limit_bytes - self.used_bytes, "right"))
             self.slot_of.update(zip(new[:room], range(first, first + room)))
             if room:
+                self.used_bytes += int(cost[room - 1])
                 self.lengths = lengths[:first + room]
                 self.values = values[:self.lengths.sum()]
         slots = slots[coded.indices.to_numpy()]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtcast.llm.packing import word_id_table
+from courtcast.llm.packing import word_tokenizer
 from courtcast.llm.text_batches import space_separated, text_slices
 from courtcast.session import shared_dir
 
@@ -64,10 +64,12 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, length: i
                                            pa.array(stops - starts, pa.int32()), lists], names=schema.names)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_id_table(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path)
         tokens, owners, names = np.zeros(0, "<u2"), np.zeros(0, np.int64), None
         for part, texts in text_slices(batches, text_col):
-            values, ends = table.values_of(space_separated(texts))
+            values, ends = tokenizer.words.values_of(space_separated(texts))
+            if max(values.max(initial=0), end_id) > 0xFFFF:
+                raise ValueError("sequences hold 16-bit ids, and this vocabulary has larger ones")
             lengths = np.diff(ends) + 1
             fresh = np.insert(values, ends[1:], end_id).astype("<u2")
             ids = part.column(part.schema.get_field_index(id_col))
@@ -83,6 +85,7 @@ def token_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, length: i
                 names, owners = names.slice(kept), owners - kept
         if len(tokens):
             yield cut(tokens, owners, names)
+        tokenizer.clear()
 
     return docs.select(id_col, text_col).mapInArrow(join, schema)
 

@@ -92,15 +92,23 @@ class ToxicityModel:
     def __init__(self, lexicon: frozenset[str], trees, calibration):
         self.lexicon, self.trees, self.calibration = lexicon, trees, calibration
 
-    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
-        """``docs`` with a score from 0 to 1; empty and null texts are scored like any other."""
+    def _scored(self, docs: DataFrame, text_col: str) -> DataFrame:
+        """(_doc, _score): every row as one struct, so that its columns may have any names."""
+        whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")
         if self.trees is None:
-            return docs.withColumn(score_col, F.lit(0.0))
-        inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"),
-                            features_of(F.col(text_col), self.lexicon).alias("features"))
-        scored = self.trees.transform(inner).withColumn("margin", vector_to_array("rawPrediction")[1])
-        calibrated = self.calibration.transform(scored)
-        return calibrated.select("_doc.*", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "calibrated")).alias(score_col))
+            return docs.select(whole, F.lit(0.0).alias("_score"))
+        scored = self.trees.transform(docs.select(whole, features_of(F.col(text_col), self.lexicon).alias("features")))
+        calibrated = self.calibration.transform(scored.withColumn("margin", vector_to_array("rawPrediction")[1]))
+        return calibrated.select("_doc", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "calibrated")).alias("_score"))
+
+    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+        """``docs`` with a score from 0 to 1, which replaces a column of its name; empty and null texts are scored like any other."""
+        return self._scored(docs, text_col).select(
+            *[F.col("_doc")[c].alias(c) for c in docs.columns if c != score_col], F.col("_score").alias(score_col))
+
+    def keep_below(self, docs: DataFrame, threshold: float, text_col: str = "text") -> DataFrame:
+        """The rows of ``docs`` whose score is below ``threshold``, unchanged."""
+        return self._scored(docs, text_col).where(F.col("_score") < threshold).select("_doc.*")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, id_col: str = "doc_id",
@@ -125,7 +133,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000, id_
                           minInstancesPerNode=10, seed=7).fit(rows.where("_part > 0"))
     margins = trees.transform(rows.where("_part = 0")).select(
         F.col("_label").cast("double").alias("label"), vector_to_array("rawPrediction")[1].alias("margin"))
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="calibrated").fit(margins)
+    # Most texts share a few margins: one weighted row for each does the same as all of theirs.
+    margins = margins.groupBy("margin").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("weight"))
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", weightCol="weight", predictionCol="calibrated").fit(margins)
     return ToxicityModel(lexicon, trees, calibration)
 
 

@@ -102,5 +102,6 @@ def count_word_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
             sums = [np.concatenate([[0], np.cumsum(x)])[ends] for x in (pieces > 0, pieces)]
             yield pa.RecordBatch.from_arrays([part.column(part.schema.get_field_index(id_col)),
                                               *(pa.array(np.diff(x)) for x in sums)], names=schema.names)
+        table.clear()
 
     return docs.select(id_col, text_col).mapInArrow(counted, schema)

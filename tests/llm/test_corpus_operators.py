@@ -249,3 +249,43 @@ def test_toxicity_separates_held_out_texts(spark, docs, empty):
     assert odd.columns == [*docs.columns, "toxicity"] and odd.where("toxicity between 0 and 1").count() == len(TEXTS)
     unlearned = toxicity.fit_toxicity(empty, table.select("doc_id", "toxic"))
     assert unlearned.score(empty).count() == 0
+
+
+def test_long_words_merge_like_tiktoken():
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ranks = {token: i for i, token in enumerate(byte_bpe.read_ranks(path))}
+    reference = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    dice = np.random.default_rng(3)
+    words = ["a" * 1_000_000, "ab" * 5000, *("".join(dice.choice(list("aabné"), n)) for n in range(1, 80))]
+    for word in words:
+        assert byte_bpe.merge_by_rank(word.encode(), ranks) == reference.encode_ordinary(word)
+
+
+def test_token_offsets_name_characters(docs):
+    path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.read_ranks(path)
+    rows = byte_bpe.encode_texts(docs.where("text is not null"), path, with_offsets=True, with_decoded=True).collect()
+    for r in rows:
+        text, at = bytes(r.text_bytes).decode(), 0
+        ids = np.frombuffer(bytes(r.ids), "<u4")[:500]
+        for token, offset in zip(ids, r.offsets):
+            assert offset == len(bytes(r.text_bytes)[:at].decode(errors="ignore"))
+            at += len(tokens[token])
+        assert len(r.offsets) == len(r.ids) // 4 and text in {t for _, t in TEXTS}
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(1, "same text", 5, 5, 5, 5.0), (2, "same text", 6, 6, 6, 6.0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _sha int, _key int, _doc int, _toxicity double")
+    assert [tuple(r) for r in exact_dedup.drop_exact_duplicates(docs).collect()] == rows[1:]
+    model = toxicity.ToxicityModel(frozenset(), None, None)
+    assert sorted(map(tuple, model.keep_below(docs, 0.5).collect())) == rows
+    assert model.score(docs, score_col="_toxicity").columns == docs.columns
+    pieces = spark.createDataFrame([(1, 0, 7, 30, 1, 2), (2, 0, 8, 40, 3, 4)], "doc_id long, start long, ids_crc32 long, length long, _first int, _slice int")
+    packed = packing.pack_pieces(pieces, 100).toPandas()
+    assert sorted(packed["_first"]) == [1, 3] and sorted(packed["_slice"]) == [2, 4] and packed.sequence_id.nunique() == 1
+
+
+def test_large_vocabularies_do_not_wrap(docs):
+    with pytest.raises(Exception, match="16-bit"):
+        token_shards.token_sequences(docs, tokenizer_file("word_bpe_49k.json"), end_id=70_000, length=64).count()
