@@ -3,6 +3,10 @@
 Every stage gets the documents that its predecessor kept, written as Parquet
 and read again, so a run never holds more than one stage's work. The last one
 returns token sequences, the others documents.
+
+Null and empty texts are documents like any other: copies of each other, of
+which one stays, packed as an end token alone. Further columns pass through all
+stages but the last, whatever their names. An empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ TOXIC_FROM = 0.7
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose toxicity score reaches the threshold."""
     model = fit_toxicity(docs, learning_rows(read_table(spark, sf_dir, "labels")))
-    return model.score(docs, score_col="_toxicity").where(f"_toxicity < {TOXIC_FROM}").select(*docs.columns)
+    return model.keep_below(docs, TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
