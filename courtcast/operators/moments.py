@@ -2,18 +2,22 @@
 
 For every group (a league, or a league and a fold) the table holds the row
 count, the sums of each variable and the sums of all pairwise products, taken
-about the group's mean so that large raw values do not cancel. Spark computes
-it with one exploded aggregation that combines map-side, so its size is fixed
-by the number of variables, however many rows a group has. Least squares,
+about the group's mean so that large raw values do not cancel. Every partition
+adds up its rows' products by matrix multiplication, and Spark sums the
+partitions' tables, whose size is fixed by the number of variables, however
+many rows a group has. Least squares,
 lasso fits and cross-validation errors are all functions of these sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def pair_index(k: int) -> tuple[list[int], list[int]]:
@@ -26,6 +30,23 @@ def pair_index(k: int) -> tuple[list[int], list[int]]:
     return ii, jj
 
 
+def _partition_sums(centred: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """(keys..., sums): row count, sums and cross-products of ``__d`` over every batch of rows, by key."""
+    upper = np.triu_indices(k)
+    schema = T.StructType([*[centred.schema[c] for c in keys], T.StructField("sums", T.ArrayType(T.DoubleType()))])
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, part in batch.groupby(keys, sort=False, dropna=False):
+                d = np.stack(part["__d"].to_numpy())
+                rows.append((*key, np.concatenate([[len(d)], d.sum(axis=0), (d.T @ d)[upper]])))
+            if rows:
+                yield pd.DataFrame(rows, columns=schema.names)
+
+    return centred.mapInPandas(add_up, schema)
+
+
 def moment_table(df: DataFrame, group_cols: list[str], values: list[Column] | Column, k: int | None = None,
                  sub_cols: list[str] = ()) -> DataFrame:
     """Long table (group..., sub..., pos, value) of centred moments.
@@ -45,16 +66,9 @@ def moment_table(df: DataFrame, group_cols: list[str], values: list[Column] | Co
     base = df.select(*group_cols, *sub_cols, arr.alias("__v"))
     shift = base.groupBy(*group_cols).agg(*[F.avg(F.col("__v")[i]).alias(f"__m{i}") for i in range(k)])
     shift = shift.select(*group_cols, F.array(*[F.col(f"__m{i}") for i in range(k)]).alias("__shift"))
-    ii, jj = pair_index(k)
     centred = (base.join(shift, group_cols, "inner")
-               .select(*group_cols, *sub_cols,
-                       F.zip_with("__v", "__shift", lambda a, b: a - b).alias("__d")))
-    ilit = F.array(*[F.lit(i) for i in ii])
-    jlit = F.array(*[F.lit(j) for j in jj])
-    prods = F.transform(F.sequence(F.lit(0), F.lit(len(ii) - 1)),
-                        lambda t: F.col("__d")[ilit[t]] * F.col("__d")[jlit[t]])
-    stacked = F.concat(F.array(F.lit(1.0)), F.col("__d"), prods)
-    sums = (centred.select(*group_cols, *sub_cols, F.posexplode(stacked).alias("pos", "value"))
+               .select(*group_cols, *sub_cols, F.zip_with("__v", "__shift", lambda a, b: a - b).alias("__d")))
+    sums = (_partition_sums(centred, [*group_cols, *sub_cols], k).select(*group_cols, *sub_cols, F.posexplode("sums").alias("pos", "value"))
             .groupBy(*group_cols, *sub_cols, "pos").agg(F.sum("value").alias("value")))
     shifts = shift.select(*group_cols, *[F.lit(None).cast("int").alias(s) for s in sub_cols],
                           F.posexplode("__shift").alias("pos", "value"))

@@ -81,7 +81,7 @@ def tier_chances(scored: DataFrame) -> DataFrame:
 
 def season_tier_odds(spark: SparkSession, root: str) -> DataFrame:
     """How likely each team is to end the season in progress in each tier, given how far forecasts have missed."""
-    fits, current = current_forecast_parts(cut_lineage(inputs.season_features(spark, root)))
+    fits, current = current_forecast_parts(inputs.season_features(spark, root))
     spread = fits.where("idx = 0 and n > p").select("league_id", F.sqrt(F.col("rss") / (F.col("n") - F.col("p"))).alias("sigma"))
     scored = linear.score_linear(current, fits, LEAGUE, feat.F13).join(spread, LEAGUE, "left")
     return tier_chances(scored.select("league_id", "team", "score", "sigma"))
@@ -123,7 +123,7 @@ def player_forecast_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def team_weak_areas(spark: SparkSession, root: str) -> DataFrame:
     """Each current team's forecast against its league's average, split by predictor, weakest area first."""
-    fits, current = current_forecast_parts(cut_lineage(inputs.season_features(spark, root)))
+    fits, current = current_forecast_parts(inputs.season_features(spark, root))
     areas = F.posexplode(F.array(*[F.struct(F.lit(x).alias("predictor"), col(x).alias("value")) for x in feat.F13])).alias("at", "area")
     rows = current.select(*TEAM, areas).select(*TEAM, "at", "area.predictor", "area.value")
     rows = rows.withColumn("league_mean", F.avg("value").over(Window.partitionBy("league_id", "predictor")))

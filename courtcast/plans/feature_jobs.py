@@ -49,7 +49,7 @@ def feature_join_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def season_features_build(spark: SparkSession, root: str) -> DataFrame:
     """The team-season feature table from the current player and team lines."""
-    return inputs.season_features(spark, root)
+    return inputs.feature_build(spark, root)
 
 
 def write_season_features(spark: SparkSession, root: str, path: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.operators import conform, features
+from courtcast.session import cut_lineage
 from courtcast.sources.tables import PLAYER_LINE_COLUMNS, TEAM_LINE_COLUMNS, read_table
 
 TRAIN_SEASONS = (2020, 2024)
@@ -22,8 +23,24 @@ def current_player_lines(spark: SparkSession, root: str) -> DataFrame:
                                         read_table(spark, root, "team_aliases"))
 
 
+def feature_build(spark: SparkSession, root: str) -> DataFrame:
+    """The feature table as a plan. Only the columns that it needs are read, also to find the latest lines."""
+    keys, measures = conform.PLAYER_LINE_KEYS, features.PLAYER_MEASURES.values()
+    needed = {*keys, "scraped_at", "gp", "mpg", *measures}
+    players = read_table(spark, root, "player_seasons")
+    teams = read_table(spark, root, "team_seasons").select(*conform.TEAM_LINE_KEYS, *features.TEAM_FEATURES, "scraped_at")
+    aliases = read_table(spark, root, "team_aliases")
+    return features.season_features(
+        conform.current_player_lines(players.select(*[c for c in players.columns if c in needed]), aliases),
+        conform.current_team_lines(teams, aliases))
+
+
 def season_features(spark: SparkSession, root: str) -> DataFrame:
-    return features.season_features(current_player_lines(spark, root), current_team_lines(spark, root))
+    """The feature table, built once and stored in the shared checkpoint folder.
+
+    Fits and forecasts use it many times, and it is small next to the player lines it comes from.
+    """
+    return cut_lineage(feature_build(spark, root))
 
 
 def current_stage_labels(spark: SparkSession, root: str) -> DataFrame:

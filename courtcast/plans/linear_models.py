@@ -124,19 +124,18 @@ def pooled_residual_quartiles_approx(spark: SparkSession, root: str, accuracy: i
 
 
 def rolling_season_backtest(spark: SparkSession, root: str, holdouts=(2022, 2023, 2024, 2025)) -> DataFrame:
-    """Refit per league on all earlier seasons for each forecast season; accuracy and error per season."""
+    """Refit per league on all earlier seasons for each forecast season; accuracy and error per season.
+
+    A row trains the fits of all later forecast seasons, so all fits are made in one pass.
+    """
     features = inputs.season_features(spark, root)
-    parts = []
-    for h in holdouts:
-        train = feat.training_rows(features, feat.F13, first_season=inputs.TRAIN_SEASONS[0], last_season=h - 1)
-        fits = linear.fit_ols(train, LEAGUE, feat.F13)
-        scored = linear.score_linear(features.where(F.col("season") == h), fits, LEAGUE, feat.F13)
-        tiers = assign_tiers(scored.withColumn("actual", F.col("playoffs")), LEAGUE, "score", ["team"])
-        parts.append(tiers.withColumn("holdout_season", F.lit(h)))
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    labelled = allrows.where(F.col("actual").isNotNull())
+    groups = ["holdout_season", *LEAGUE]
+    train = feat.training_rows(features, feat.F13, first_season=inputs.TRAIN_SEASONS[0], last_season=max(holdouts) - 1)
+    later = F.explode(F.filter(F.array(*[F.lit(h) for h in holdouts]), lambda h: h > F.col("season")))
+    fits = linear.fit_ols(train.withColumn("holdout_season", later), groups, feat.F13)
+    held = features.where(F.col("season").isin(*holdouts)).withColumn("holdout_season", F.col("season"))
+    scored = linear.score_linear(held, fits, groups, feat.F13).withColumn("actual", F.col("playoffs"))
+    labelled = assign_tiers(scored, groups, "score", ["team"]).where(F.col("actual").isNotNull())
     return labelled.groupBy("holdout_season").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("tier") == F.col("actual")).alias("correct"),

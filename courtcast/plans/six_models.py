@@ -22,6 +22,7 @@ from courtcast.operators import features as feat
 from courtcast.operators import linear
 from courtcast.operators.ranking import assign_tiers, jitter_scores
 from courtcast.plans import inputs, lasso_jobs, linear_models, tree_jobs
+from courtcast.session import cut_lineage, nothing_stored
 
 MODELS = ["ols", "ols_interactions", "lasso_min", "lasso_1se", "tree", "forest"]
 FORECAST_COLUMNS = ["model", "league_id", "team", "score", "rank", "tier", "actual"]
@@ -82,6 +83,45 @@ def six_model_forecast(spark: SparkSession, root: str) -> DataFrame:
     return model_forecasts(inputs.season_features(spark, root))
 
 
+def chosen_models(forecasts: DataFrame) -> DataFrame:
+    """(league_id, model, holdout_rmse): the model with the lowest held-out error, ties to the earlier in ``MODELS``."""
+    error = F.col("actual") - F.col("score")
+    errors = forecasts.groupBy(*LEAGUE, "model").agg(F.sqrt(F.avg(error * error)).alias("rmse")).where("rmse is not null")
+    place = F.array_position(F.array(*[F.lit(m) for m in MODELS]), F.col("model"))
+    best = errors.groupBy(*LEAGUE).agg(F.min(F.struct("rmse", place.alias("place"), "model")).alias("b"))
+    return best.select(*LEAGUE, "b.model", F.col("b.rmse").alias("holdout_rmse"))
+
+
+def as_next_season(features: DataFrame) -> DataFrame:
+    """The feature table one season on: completed seasons as training rows, the one in progress as the season to forecast.
+
+    The models take training rows from a fixed span of seasons and tell them
+    apart by season and team, so the team of a completed season carries its year.
+    """
+    current = F.col("season") == inputs.CURRENT_SEASON
+    moved = features.where(F.col("season").between(inputs.TRAIN_SEASONS[0], inputs.CURRENT_SEASON))
+    return moved.withColumn("team", F.when(current, F.col("team")).otherwise(F.concat_ws("@", "team", "season"))).withColumn(
+        "season", F.when(current, inputs.HOLDOUT_SEASON).otherwise(inputs.TRAIN_SEASONS[1]))
+
+
+def chosen_model_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The current season forecast by each league's best model of the held-out season, refitted on all completed seasons.
+
+    Only leagues that chose a model of a family are fitted by it. Leagues
+    without any held-out error take least squares.
+    """
+    features = inputs.season_features(spark, root)
+    leagues = features.where(F.col("season") == inputs.CURRENT_SEASON).select(*LEAGUE).distinct()
+    chosen = cut_lineage(leagues.join(chosen_models(model_forecasts(features)), LEAGUE, "left")
+                         .withColumn("model", F.coalesce("model", F.lit(MODELS[0]))))
+    moved, out = cut_lineage(as_next_season(features)), None
+    for models, forecast in FAMILIES.values():
+        own = chosen.where(F.col("model").isin(models))
+        part = forecast(moved.join(own, LEAGUE, "left_semi")).join(own, [*LEAGUE, "model"])
+        out = part if out is None else out.unionByName(part)
+    return out.select(*LEAGUE, "team", "model", "holdout_rmse", "score", "rank", "tier")
+
+
 def model_comparison_report(spark: SparkSession, root: str) -> DataFrame:
     """The run's leaderboard: per model, teams, correct tiers, accuracy and score RMSE."""
     return evaluate.comparison(six_model_forecast(spark, root))
@@ -97,7 +137,9 @@ def _done_pairs(spark: SparkSession, table: str) -> DataFrame | None:
     """The (model, league) partitions already written, or None before the first write."""
     try:
         return spark.read.parquet(table).select("model", "league_id").distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not nothing_stored(error):
+            raise
         return None
 
 

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from courtcast.operators import conform, features
 from courtcast.plans import inputs, linear_models
 from courtcast.operators import linear
-from courtcast.session import cut_lineage, shared_dir
+from courtcast.session import cut_lineage, nothing_stored, shared_dir
 from courtcast.sources.tables import PLAYER_LINE_SCHEMA, TEAM_LINE_SCHEMA, read_table, table_pattern
-from courtcast.streaming.live_tables import merge_partitions, nothing_stored, run_available
+from courtcast.streaming.live_tables import merge_partitions, run_available
 
 PARTS = ["league_id", "season"]
 FORECAST_COLUMNS = ["league_id", "team", "score", "rank", "tier"]

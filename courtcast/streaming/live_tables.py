@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from courtcast.operators import conform
 from courtcast.plans import inputs
-from courtcast.session import cut_lineage, shared_dir
+from courtcast.session import cut_lineage, nothing_stored, shared_dir
 from courtcast.sources.tables import PLAYER_LINE_SCHEMA, STAGE_REPORT_SCHEMA, read_table, table_pattern
 
 PLAYER_LIVE_COLUMNS = ["league_id", "season", "player_id", "team", "gp", "mpg", "ortg", "drtg", "ts_pct",
@@ -32,11 +32,6 @@ LIVE_PLAYER_UPSERT_SQL = ("WITH " + inputs.ALIAS_MAP_SQL + inputs.CURRENT_PLAYER
                           + f" SELECT {', '.join(PLAYER_LIVE_COLUMNS)} FROM current_players")
 
 
-def nothing_stored(error: AnalysisException) -> bool:
-    """Whether a read failed because the table has no files yet, and not for another reason."""
-    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
-
-
 def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
