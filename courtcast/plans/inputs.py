@@ -24,15 +24,13 @@ def current_player_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_build(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table as a plan. Only the columns that it needs are read, also to find the latest lines."""
-    keys, measures = conform.PLAYER_LINE_KEYS, features.PLAYER_MEASURES.values()
-    needed = {*keys, "scraped_at", "gp", "mpg", *measures}
-    players = read_table(spark, root, "player_seasons")
-    teams = read_table(spark, root, "team_seasons").select(*conform.TEAM_LINE_KEYS, *features.TEAM_FEATURES, "scraped_at")
-    aliases = read_table(spark, root, "team_aliases")
-    return features.season_features(
-        conform.current_player_lines(players.select(*[c for c in players.columns if c in needed]), aliases),
-        conform.current_team_lines(teams, aliases))
+    """The feature table as a plan.
+
+    Lines of the same scrape time are told apart by all their columns, so these
+    are read even though the features need half of them: batch and stream then
+    keep the same line.
+    """
+    return features.season_features(current_player_lines(spark, root), current_team_lines(spark, root))
 
 
 def season_features(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from courtcast.functions.expressions import nan_to_null
 from courtcast.operators import conform
 from courtcast.operators.ranking import rank_by_score
 from courtcast.plans import inputs
+from courtcast.sources.current_tables import merge_rows
 from courtcast.sources.tables import PLAYER_LINE_COLUMNS, read_table
 
 PLAYER_CURRENT_ORDER = ["league_id", "season", "player_id", "team"] + [
@@ -158,6 +159,19 @@ def write_player_line_split(spark: SparkSession, root: str, clean_path: str, qua
     player_line_quarantine(spark, root).write.mode("overwrite").parquet(quarantine_path)
 
 
+def merge_current_lines(spark: SparkSession, root: str, teams_path: str, players_path: str) -> None:
+    """Merge the folder's team and player lines into two persistent current tables.
+
+    The latest scrape of a line wins, wherever it is stored, so running again
+    or loading folders in another order gives the same tables.
+    """
+    for fresh, path, keys in ((inputs.current_team_lines(spark, root), teams_path, conform.TEAM_LINE_KEYS),
+                              (inputs.current_player_lines(spark, root), players_path, conform.PLAYER_LINE_KEYS)):
+        # Both sides get one column order, which decides between lines of the same scrape time.
+        merge_rows(fresh, path, ["league_id", "season"],
+                   lambda both, keys=keys, order=fresh.columns: conform.latest_lines(both.select(*order), keys, "scraped_at"))
+
+
 def write_stage_labels(spark: SparkSession, root: str, labels_path: str, quarantine_path: str) -> None:
     """Write the current stage labels and the unknown-stage reports as two tables."""
     current_stage_labels(spark, root).write.mode("overwrite").parquet(labels_path)

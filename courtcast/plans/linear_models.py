@@ -9,6 +9,7 @@ from courtcast.operators import features as feat
 from courtcast.operators import linear
 from courtcast.operators.ranking import assign_tiers
 from courtcast.plans import inputs
+from courtcast.sources.current_tables import replace_partitions
 
 LEAGUE = ["league_id"]
 FORECAST_COLUMNS = ["league_id", "team", "score", "rank", "tier", "actual"]
@@ -64,6 +65,12 @@ def in_season_tier_forecast(spark: SparkSession, root: str) -> DataFrame:
     return tier_forecast(scored, with_actual=False)
 
 
+def write_in_season_forecast(spark: SparkSession, root: str, path: str) -> None:
+    """Write the current season's forecast; it replaces that season's earlier forecast, and other seasons stay."""
+    forecast = in_season_tier_forecast(spark, root).withColumn("season", F.lit(inputs.CURRENT_SEASON))
+    replace_partitions(forecast, path, ["season"])
+
+
 def ols_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Per league, least-squares coefficients on the thirteen predictors."""
     fits = ols_fits(inputs.season_features(spark, root))

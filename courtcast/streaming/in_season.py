@@ -17,30 +17,25 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.operators import conform, features
 from courtcast.plans import inputs, linear_models
 from courtcast.operators import linear
-from courtcast.session import cut_lineage, nothing_stored, shared_dir
+from courtcast.session import cut_lineage, shared_dir
+from courtcast.sources.current_tables import merge_rows, read_current, replace_partitions
 from courtcast.sources.tables import PLAYER_LINE_SCHEMA, TEAM_LINE_SCHEMA, read_table, table_pattern
-from courtcast.streaming.live_tables import merge_partitions, run_available
+from courtcast.streaming.live_tables import run_available
 
 PARTS = ["league_id", "season"]
-FORECAST_COLUMNS = ["league_id", "team", "score", "rank", "tier"]
+FORECAST_SCHEMA = "league_id bigint, team string, score double, rank int, tier int"
 
 
 def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The stored table at ``path`` with the columns and types of ``like`` (empty before the first write)."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException as error:
-        if not nothing_stored(error):
-            raise
-        return like.limit(0)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+    """The stored table at ``path`` with the columns of ``like`` (empty before the first write)."""
+    df = read_current(spark, path)
+    return like.limit(0) if df is None else df.select(*like.columns)
 
 
 class InSeasonRefresh:
@@ -62,30 +57,25 @@ class InSeasonRefresh:
         touched = cut_lineage(touched.distinct())
         players = _stored(self.spark, self.players, self.player_like).join(touched, PARTS, "left_semi")
         teams = _stored(self.spark, self.teams, self.team_like).join(touched, PARTS, "left_semi")
-        rows = cut_lineage(features.season_features(players, teams))
-        # A league season without features any more keeps one row of nulls, which replaces its old rows.
-        (touched.join(rows, PARTS, "left").select(*rows.columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTS).parquet(self.features))
+        replace_partitions(features.season_features(players, teams), self.features, PARTS, touched)
         self._forecast(touched.select("league_id").distinct())
 
     def _forecast(self, leagues: DataFrame) -> None:
-        feats = self.spark.read.parquet(self.features).where("team is not null").join(leagues, "league_id", "left_semi")
+        feats = cut_lineage(self.feature_table().join(leagues, "league_id", "left_semi"))
         fits = linear_models.ols_fits(feats, inputs.TRAIN_SEASONS[0], inputs.HOLDOUT_SEASON)
         current = feats.where(F.col("season") == inputs.CURRENT_SEASON)
         scored = linear.score_linear(current, fits, ["league_id"], features.F13)
-        out = cut_lineage(linear_models.tier_forecast(scored, with_actual=False).select(*FORECAST_COLUMNS))
-        (leagues.join(out, "league_id", "left").select(*out.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("league_id").parquet(self.forecast))
+        replace_partitions(linear_models.tier_forecast(scored, with_actual=False), self.forecast, ["league_id"], leagues)
 
     def player_batch(self, batch: DataFrame, _batch_id: int) -> None:
         best = conform.current_player_lines(batch, self.aliases)
-        merge_partitions(best, self.players, PARTS,
+        merge_rows(best, self.players, PARTS,
                      lambda df: conform.latest_lines(df, conform.PLAYER_LINE_KEYS, "scraped_at"))
         self._rebuild(best.select(*PARTS))
 
     def team_batch(self, batch: DataFrame, _batch_id: int) -> None:
         best = conform.current_team_lines(batch, self.aliases)
-        merge_partitions(best, self.teams, PARTS,
+        merge_rows(best, self.teams, PARTS,
                      lambda df: conform.latest_lines(df, conform.TEAM_LINE_KEYS, "scraped_at"))
         self._rebuild(best.select(*PARTS))
 
@@ -101,13 +91,10 @@ class InSeasonRefresh:
             run_available(reader.parquet(folder), handler, f"{self.base}/checkpoints/{name}")
 
     def feature_table(self) -> DataFrame:
-        df = self.spark.read.parquet(self.features).where("team is not null")
-        like = features.season_features(self.player_like, self.team_like)
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
+        return _stored(self.spark, self.features, features.season_features(self.player_like, self.team_like))
 
     def forecast_table(self) -> DataFrame:
-        return self.spark.read.parquet(self.forecast).where("team is not null").select(
-            F.col("league_id").cast("bigint").alias("league_id"), "team", "score", "rank", "tier")
+        return _stored(self.spark, self.forecast, self.spark.createDataFrame([], FORECAST_SCHEMA))
 
 
 def _deployment(spark: SparkSession, root: str) -> InSeasonRefresh:

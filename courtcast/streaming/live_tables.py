@@ -5,22 +5,22 @@ per key, and merged with the stored lines of the partitions it touches
 (league and season). "Best" is the maximum of one ordered struct, which is
 associative and idempotent, so the table after any split of the input into
 batches, in any order, with replays after a restart, equals the batch job on
-the whole input. Only touched partitions are rewritten (dynamic partition
-overwrite), and the stream's progress lives in its checkpoint folder, so a
-restart resumes at the first unfinished batch.
+the whole input. Only touched partitions are replaced, each as a whole and
+never in place (see ``current_tables``), and the stream's progress lives in its
+checkpoint folder, so a restart resumes at the first unfinished batch.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.operators import conform
 from courtcast.plans import inputs
-from courtcast.session import cut_lineage, nothing_stored, shared_dir
+from courtcast.session import shared_dir
+from courtcast.sources.current_tables import merge_rows, read_current
 from courtcast.sources.tables import PLAYER_LINE_SCHEMA, STAGE_REPORT_SCHEMA, read_table, table_pattern
 
 PLAYER_LIVE_COLUMNS = ["league_id", "season", "player_id", "team", "gp", "mpg", "ortg", "drtg", "ts_pct",
@@ -32,30 +32,6 @@ LIVE_PLAYER_UPSERT_SQL = ("WITH " + inputs.ALIAS_MAP_SQL + inputs.CURRENT_PLAYER
                           + f" SELECT {', '.join(PLAYER_LIVE_COLUMNS)} FROM current_players")
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if not nothing_stored(error):
-            raise
-        return None
-
-
-def merge_partitions(batch_best: DataFrame, state_path: str, part_cols: list[str], merge) -> None:
-    """Merge a batch's best rows with the stored rows of the partitions it touches and rewrite those."""
-    spark = batch_best.sparkSession
-    old = _read_state(spark, state_path)
-    merged = batch_best
-    if old is not None:
-        touched = batch_best.select(*part_cols).distinct()
-        # Partition values come back with inferred types; align them with the batch.
-        old = old.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in batch_best.schema.fields])
-        merged = merge(batch_best.unionByName(old.join(touched, part_cols, "left_semi")))
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*part_cols).parquet(state_path))
-
-
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -77,7 +53,7 @@ def upsert_player_lines(spark: SparkSession, source_dir: str, aliases: DataFrame
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         best = conform.current_player_lines(batch, aliases)
-        merge_partitions(best, state_path, ["league_id", "season"],
+        merge_rows(best, state_path, ["league_id", "season"],
                      lambda df: conform.latest_lines(df, keys, "scraped_at"))
 
     run_available(stream, handle, checkpoint)
@@ -112,7 +88,7 @@ def upsert_stage_labels(spark: SparkSession, source_dir: str, stage_tiers: DataF
         (unknown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_path))
         best = conform.current_stage_labels(batch, stage_tiers, aliases)
-        merge_partitions(best, state_path, ["league_id", "SEASON"], _stage_best)
+        merge_rows(best, state_path, ["league_id", "SEASON"], _stage_best)
 
     run_available(stream, handle, checkpoint)
 
@@ -126,7 +102,7 @@ def live_player_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = _scratch(spark, "players")
     upsert_player_lines(spark, table_pattern(root, "player_seasons"), read_table(spark, root, "team_aliases"),
                         f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*PLAYER_LIVE_COLUMNS)
+    return read_current(spark, f"{base}/table").select(*PLAYER_LIVE_COLUMNS)
 
 
 def live_stage_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -134,4 +110,4 @@ def live_stage_labels(spark: SparkSession, root: str) -> DataFrame:
     base = _scratch(spark, "stages")
     upsert_stage_labels(spark, table_pattern(root, "postseason_results"), read_table(spark, root, "stage_tiers"),
                         read_table(spark, root, "team_aliases"), f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(*STAGE_LIVE_COLUMNS)
+    return read_current(spark, f"{base}/table").select(*STAGE_LIVE_COLUMNS)

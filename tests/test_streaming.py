@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from courtcast.plans import labels
+from courtcast.sources.current_tables import read_current
 from courtcast.sources.tables import read_table
 from courtcast.streaming import in_season, live_tables
 
@@ -36,7 +37,7 @@ def test_player_upsert_equals_current_lines(spark, odd, scratch_dir):
     # A restart after a repeated delivery of one piece changes nothing.
     shutil.copy(files[1], os.path.join(src, "repeat.parquet"))
     live_tables.upsert_player_lines(spark, src, aliases, state, ckpt, max_files=1)
-    got = spark.read.parquet(state).select(*live_tables.PLAYER_LIVE_COLUMNS).toPandas()
+    got = read_current(spark, state).select(*live_tables.PLAYER_LIVE_COLUMNS).toPandas()
     want = labels.current_player_lines(spark, odd).select(*live_tables.PLAYER_LIVE_COLUMNS).toPandas()
     _same(got, want, ["league_id", "season", "player_id", "team"])
 
@@ -48,7 +49,7 @@ def test_stage_labels_equal_current_labels(spark, odd, scratch_dir):
     live_tables.upsert_stage_labels(spark, src, read_table(spark, odd, "stage_tiers"),
                                     read_table(spark, odd, "team_aliases"), os.path.join(base, "table"),
                                     os.path.join(base, "quarantine"), os.path.join(base, "ckpt"), max_files=1)
-    got = spark.read.parquet(os.path.join(base, "table")).select(*live_tables.STAGE_LIVE_COLUMNS).toPandas()
+    got = read_current(spark, os.path.join(base, "table")).select(*live_tables.STAGE_LIVE_COLUMNS).toPandas()
     want = labels.current_stage_labels(spark, odd).toPandas()
     _same(got, want, ["league_id", "SEASON", "TEAM"])
 
