@@ -1,13 +1,16 @@
 """Log-probabilities of texts under a hashed maximum-entropy language model.
 
-A word is found by steps, each a softmax over branches with hashed features of
-the words before it: first by its last letters, then by its hash. They end at a
-small class of words, within which discounted counts decide that leave a share
-for unseen words. The class follows from the spelling, so every word has one.
-
-Every pair of a context and a branch met in training has a weight of its own.
-The weights form a Spark table that grows with the texts; texts are worked on
-in slices, each of which gets the weights of its own contexts by a join.
+A word's probability is that of its class, which follows from its spelling,
+times that of the word within its class. Both are softmaxes. The class has
+hashed features of the word before (the word itself and its class) and of the
+class of the word before that one (skipping one); the word within its class has
+the class of the word before.
+
+How often each word stood before and after each class is all that training
+needs to know of the texts. These counts are a table with every word of the
+corpus, so the model grows with it. Every update round goes over that whole
+table: tasks climb the gradient for the weights of their own words and return
+that of the weights all words share, which has a fixed size.
 """
 
 from __future__ import annotations
@@ -19,53 +22,62 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtcast.llm.text_batches import WordTable, text_slices
-from courtcast.session import cut_lineage, spread_groups
-
-#: Branches of a step. A pair's key is the feature's hash with the branch in its last bits.
-BRANCHES = 64
-#: Steps to a word's class; by the last, most words but rare ones of large corpora are alone.
-STEPS = 3
-CLASSES = BRANCHES ** STEPS
-#: The number of the first node of each step; a node is a place where a branch is chosen.
-NODES = [(BRANCHES ** k - 1) // (BRANCHES - 1) for k in range(STEPS)]
-#: Features of a position: the word before, the one before that (skipping one), and both together.
-FEATURES = 3
-HEAD_WORDS = 1 << 19
-SMOOTHING = 2.0
-#: Added to the count of every branch of a node.
-SHARE = 0.05
+from courtcast.session import cut_lineage
+
+CLASSES = 64
+#: A word's code is 50 bits of its hash, then its class; the last 7 bits are free for a neighbour's class and side.
+NEIGHBOURS = 2 * CLASSES
+#: What stands before a text, as a word of class 0.
+START = 1 << 60
+#: At most this many of the commonest words are sent to all tasks.
+HEAD_WORDS = 1 << 16
+#: Pairs of a word and a class seen less often have no weight of their own, as it would only fit single texts.
+LEAST_SEEN = 2
+#: Strength of the pull of every weight towards zero.
+RIDGE = 1.0
+ROUNDS = 4
+#: Gradient steps on a word's own weights in each round.
+STEPS = 5
 #: Positions whose class probabilities are held at a time.
-BLOCK = 1 << 14
+BLOCK = 1 << 13
 #: Text worked on at a time; every word of it takes some 200 bytes of arrays.
 SLICE_BYTES = 4 << 20
+#: Distinct pairs a task gathers before it passes them on.
+GATHERED_PAIRS = 1 << 21
 #: The token that closes a text; no word is empty.
 END = ""
-_LN10 = float(np.log(10))
+_WEIGHT = np.dtype([("key", "u1"), ("weight", "<f4")])
 
 
-def first_branch(word: str) -> int:
-    """Branch 0 leads to the end of a text; other words part by their last letters."""
-    return 0 if word == END else 1 + zlib.crc32(word[-2:].encode()) % (BRANCHES - 1)
+def word_class(word: str) -> int:
+    """Class 0 has the end of a text alone; other words part by their last letters."""
+    return 0 if word == END else 1 + zlib.crc32(word[-2:].encode()) % (CLASSES - 1)
 
 
-def word_table(head: tuple[np.ndarray, np.ndarray] | None = None) -> WordTable:
-    """Hash, class and, for words of ``head`` (sorted hashes and their counts), count of every word; 0 elsewhere."""
+def class_of(codes: np.ndarray) -> np.ndarray:
+    """The classes within word codes."""
+    return (codes >> 7) & (CLASSES - 1)
+
+
+def word_table(head: np.ndarray | None = None) -> WordTable:
+    """Code of every word and its place in ``head`` (sorted codes), or the length of ``head`` for other words."""
+    head = np.zeros(0, np.int64) if head is None else head
 
     def compute(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.zeros((len(words), 3), np.int64)
+        rows = np.zeros((len(words), 2), np.int64)
         if words:
-            rows[:, 0] = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64).view(np.int64)
-            below = CLASSES // BRANCHES
-            rows[:, 1] = np.array([first_branch(w) for w in words]) * below + (rows[:, 0] & (below - 1))
-            if head is not None and len(head[0]):
-                at = np.minimum(np.searchsorted(head[0], rows[:, 0]), len(head[0]) - 1)
-                rows[:, 2] = np.where(head[0][at] == rows[:, 0], head[1][at], 0)
-        return np.full(len(words), 3, np.int64), rows.ravel()
+            hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
+            rows[:, 0] = (hashes >> np.uint64(1)).view(np.int64) & -(NEIGHBOURS * CLASSES)
+            rows[:, 0] |= np.array([word_class(w) for w in words]) << 7
+            at = np.searchsorted(head, rows[:, 0])
+            found = np.append(head, -1)[at] == rows[:, 0]
+            rows[:, 1] = np.where(found, at, len(head))
+        return np.full(len(words), 2, np.int64), rows.ravel()
 
     return WordTable(compute)
 
@@ -76,150 +88,238 @@ def text_words(texts: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarra
     # A closing space splits off one empty word; a text without words is that word already.
     closed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
     values, ends = table.values_of(pc.ascii_split_whitespace(closed))
-    return values.reshape(-1, 3), ends // 3
-
-
-def context_features(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Hashes of the features of each position, their last bits empty; before a text's start stands nothing."""
-    place = np.arange(len(hashes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    bits = hashes.view(np.uint64)
-    before = np.where(place > 0, np.roll(bits, 1), np.uint64(1))
-    skipped = np.where(place > 1, np.roll(bits, 2), np.uint64(2))
-    mixed = (before * np.uint64(0x9E3779B97F4A7C15)) ^ skipped
-    features = np.empty((len(hashes), FEATURES), np.int64)
-    for i, x in enumerate((before, skipped, mixed)):
-        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) + np.uint64(i << 58)
-        features[:, i] = ((x ^ (x >> np.uint64(32))) & ~np.uint64(BRANCHES - 1)).view(np.int64)
-    return features
-
-
-def choices(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features, node and branch of every step of every word, in order; each node has features of its own."""
-    context = context_features(np.ascontiguousarray(words[:, 0]), offsets).view(np.uint64)
-    features = np.empty((len(words), STEPS, FEATURES), np.int64)
-    nodes, branches = np.empty((2, len(words), STEPS), np.int64)
-    for k in range(STEPS):
-        onward = words[:, 1] // BRANCHES ** (STEPS - k - 1)
-        nodes[:, k], branches[:, k] = NODES[k] + onward // BRANCHES, onward % BRANCHES
-        x = (context ^ (nodes[:, k:k + 1].view(np.uint64) * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-        features[:, k] = ((x ^ (x >> np.uint64(32))) & ~np.uint64(BRANCHES - 1)).view(np.int64)
-    return features.reshape(-1, FEATURES), nodes.ravel(), branches.ravel()
-
-
-def branch_probabilities(prior: np.ndarray, pairs: np.ndarray, weights: np.ndarray,
-                        features: np.ndarray, nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The softmax over branches, for a block of choices at a time; ``prior`` has a row for each node.
-
-    ``pairs`` is sorted. With each block come the pairs active in it, as places
-    in ``pairs`` and in the flattened block.
-    """
-    known, starts = np.unique(pairs & ~(BRANCHES - 1), return_index=True)
-    lengths = np.diff(starts, append=len(pairs))
-    for at in range(0, len(features), BLOCK):
-        wanted = features[at:at + BLOCK]
-        size = len(wanted)
-        entries = cells = np.zeros(0, np.int64)
-        if len(known):
-            found = np.minimum(np.searchsorted(known, wanted.ravel()), len(known) - 1)
-            n = np.where(known[found] == wanted.ravel(), lengths[found], 0)
-            entries = np.arange(n.sum()) + np.repeat(starts[found] - np.cumsum(n) + n, n)
-            cells = np.repeat(np.arange(size * FEATURES) // FEATURES * BRANCHES, n) + (pairs[entries] & (BRANCHES - 1))
-        scores = np.bincount(cells, weights[entries], size * BRANCHES).reshape(size, BRANCHES) + prior[nodes[at:at + BLOCK]]
-        np.exp(scores - scores.max(1, keepdims=True), out=scores)
-        scores /= scores.sum(1, keepdims=True)
-        yield scores, entries, cells
-
-
-def branch_priors(counts: np.ndarray) -> np.ndarray:
-    """For each node the logarithms of its branches' shares, from the word counts of all classes."""
-    sums = np.concatenate([counts.reshape(BRANCHES ** k, BRANCHES, -1).sum(2) for k in range(STEPS)]) + SHARE
-    return np.log(sums / sums.sum(1, keepdims=True))
-
-
-def _sorted_weights(weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    pairs = weights["pair"].to_numpy()
-    order = np.argsort(pairs)
-    return pairs[order], weights["weight"].to_numpy()[order]
-
-
-def _feature() -> Column:
-    return F.col("pair").bitwiseAND(F.lit(-BRANCHES))
-
-
-def slice_weights(texts: DataFrame, text_col: str, weights: DataFrame) -> DataFrame:
-    """The ``pair`` and ``weight`` of all features that occur in each ``_slice`` of ``texts``."""
-
-    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table()
-        for part, some in text_slices(batches, text_col, SLICE_BYTES):
-            words, offsets = text_words(some, table)
-            features = choices(words, offsets)[0]
-            owner = np.repeat(part.column(part.schema.get_field_index("_slice")).to_numpy(), np.diff(offsets) * STEPS)
-            for number in np.unique(owner):
-                found = np.unique(features[owner == number])
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number)), pa.array(found)], names=["_slice", "feature"])
-
-    needed = texts.select("_slice", text_col).mapInArrow(wanted, "_slice long, feature long").distinct()
-    # Spark takes these tables for small, as it can't see what the tasks make of a text.
-    return needed.hint("merge").join(weights.withColumn("feature", _feature()), "feature").select("_slice", "pair", "weight")
-
-
-def fit_branch_weights(texts: DataFrame, text_col: str, prior: np.ndarray, rounds: int = 2) -> DataFrame:
-    """Train the softmax of all steps on all ``texts`` in every update round; returns each ``pair`` with its ``weight``.
-
-    ``prior`` comes from ``branch_priors``, ``_slice`` of ``texts``
-    numbers the slices. One pass counts how often each feature met each branch;
-    each round compares that with how often the current weights expect it to.
-    The logarithm of their ratio, which has the sign of the likelihood's
-    gradient and its zero, then moves the weights by a step that suits a
-    position's number of features. The first round expects the prior shares.
-    """
+    return values.reshape(-1, 2), ends // 2
+
+
+def earlier(values: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
+    """For each position the value of the one before it in its text, or ``start``."""
+    before = np.roll(values, 1)
+    before[offsets[:-1]] = start
+    return before
 
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table()
-        for _, part in text_slices(batches, text_col, SLICE_BYTES):
-            words, offsets = text_words(part, table)
-            features, nodes, branches = choices(words, offsets)
-            pairs, first, n = np.unique(features | branches[:, None], return_index=True, return_counts=True)
-            share = np.exp(prior[nodes, branches])[first // FEATURES]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n), pa.array(share)], names=["pair", "seen", "share"])
-
-    lookup = word_table()  # fills up while a task goes through its slices
-
-    def expect(texts: pa.Table, weights: pa.Table) -> pa.Table:
-        pairs, current = _sorted_weights(weights)
-        expected = np.zeros(len(pairs))
-        features, nodes, _ = choices(*text_words(texts[text_col].combine_chunks(), lookup))
-        for chances, entries, cells in branch_probabilities(prior, pairs, current, features, nodes):
-            expected += np.bincount(entries, chances.ravel()[cells], len(pairs))
-        return pa.table({"pair": pairs, "expected": expected})
-
-    step = F.log((F.col("seen") + SMOOTHING) / (F.col("expected") + SMOOTHING)) / FEATURES
-    # Slices repeat few pairs, so all pairs of a feature meet in one shuffle and are summed up there.
-    seen = (texts.select(text_col).mapInArrow(observe, "pair long, seen long, share double").withColumn("feature", _feature())
-            .repartition("feature").groupBy("feature", "pair").agg(F.sum("seen").alias("seen"), F.max("share").alias("share")))
-    weights = cut_lineage(seen.withColumn("expected", F.sum("seen").over(Window.partitionBy("feature")) * F.col("share"))
-                          .select("pair", "seen", step.alias("weight")))
-    for _ in range(1, rounds):
-        expected = (texts.select("_slice", text_col).groupBy("_slice")
-                    .cogroup(slice_weights(texts, text_col, weights).select("_slice", "pair", "weight").groupBy("_slice"))
-                    .applyInArrow(expect, "pair long, expected double").groupBy("pair").agg(F.sum("expected").alias("expected")))
-        weights = cut_lineage(weights.hint("merge").join(expected, "pair").select("pair", "seen", (F.col("weight") + step).alias("weight")))
-    return weights.select("pair", "weight")
-
-
-def count_words(texts: DataFrame, text_col: str) -> DataFrame:
-    """Every distinct word's ``hash``, ``class`` and count ``c`` over all texts, end tokens included."""
+
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their values."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
+
+
+def count_neighbours(texts: DataFrame, text_col: str) -> DataFrame:
+    """How often each word stood after and before each class, over all ``texts``.
+
+    Rows hold sorted ``pairs`` (int64) and how often each was ``seen`` (int64),
+    with all pairs of a word in one row. A pair is a word's code with the class
+    before it, or with CLASSES plus the class after it. Negative pairs count
+    classes two places apart.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_table()
+        table, pairs, seen = word_table(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for _, part in text_slices(batches, text_col, SLICE_BYTES):
-            rows, _ = text_words(part, table)
-            hashes, first, n = np.unique(rows[:, 0], return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(rows[first, 1]), pa.array(n)], names=["hash", "class", "c"])
-
-    return (texts.select(text_col).mapInArrow(count, "hash long, class long, c long")
-            .groupBy("hash", "class").agg(F.sum("c").alias("c")))
+            words, offsets = text_words(part, table)
+            codes = np.ascontiguousarray(words[:, 0])
+            before = earlier(codes, offsets, START)
+            group = class_of(codes)
+            last = class_of(before)
+            skipped = -1 - (earlier(last, offsets, 0) * CLASSES + group)
+            more = np.unique(np.concatenate([codes | last, before | CLASSES | group, skipped]), return_counts=True)
+            pairs, seen = summed(np.concatenate([pairs, more[0]]), np.concatenate([seen, more[1]]))
+            if len(pairs) > GATHERED_PAIRS:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen)], names=["pair", "seen"])
+                pairs, seen = pairs[:0], seen[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(seen)], names=["pair", "seen"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = seen = np.zeros(0, np.int64)
+        for batch in batches:
+            pairs = np.concatenate([pairs, batch["pair"].to_numpy()])
+            seen = np.concatenate([seen, batch["seen"].to_numpy()])
+            # The last word may go on in the next batch.
+            whole = np.searchsorted(pairs, pairs[-1] & -NEIGHBOURS) if len(pairs) else 0
+            if whole:
+                yield row(pairs[:whole], seen[:whole])
+                pairs, seen = pairs[whole:], seen[whole:]
+        if len(pairs):
+            yield row(pairs, seen)
+
+    def row(pairs: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (pairs, seen)], names=["pairs", "seen"])
+
+    # All pairs of a word meet in one shuffle and are summed up there; a word has few, however frequent it is.
+    return (texts.select(text_col).mapInArrow(count, "pair long, seen long")
+            .withColumn("word", F.col("pair").bitwiseAND(F.lit(-NEIGHBOURS))).repartition("word")
+            .groupBy("word", "pair").agg(F.sum("seen").alias("seen")).select("pair", "seen")
+            .sortWithinPartitions("pair").mapInArrow(pack, "pairs binary, seen binary"))
+
+
+class Words:
+    """The words of a row of neighbour counts, with matrices of how often each class stood before and after them."""
+
+    def __init__(self, pairs: bytes, seen: bytes):
+        pairs, seen = np.frombuffer(pairs, np.int64), np.frombuffer(seen, np.int64)
+        self.skips = pairs[pairs < 0], seen[pairs < 0]
+        pairs, seen = pairs[pairs >= 0], seen[pairs >= 0]
+        self.codes, owner = np.unique(pairs & -NEIGHBOURS, return_inverse=True)
+        near = np.zeros((len(self.codes), NEIGHBOURS))
+        near[owner, pairs & (NEIGHBOURS - 1)] = seen
+        self.before, self.after = near[:, :CLASSES], near[:, CLASSES:]
+        self.group = class_of(self.codes)
+        self.count = self.before.sum(1)
+        # As contexts, the start of a text has nothing before it, and its end has nothing after it.
+        self.contexts = np.where(self.group[:, None] > 0, self.before, 0)
+        self.contexts[self.codes == START, 0] = self.after[self.codes == START].sum(1)
+
+
+def softmax(scores: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis."""
+    scores = np.exp(scores - scores.max(-1, keepdims=True))
+    return scores / scores.sum(-1, keepdims=True)
+
+
+def ascent(seen: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A step along the gradient of the ridge-penalised likelihood, scaled by its curvature and at most 1."""
+    return np.clip((seen - expected - RIDGE * weights) / (expected + RIDGE), -1, 1)
+
+
+def climb(words: Words, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's own weights for the class after it, and how often the model then expects (last, skipped, next) classes.
+
+    ``shared`` has the weights of the class before and of the class skipped,
+    by next class. The expected counts have its shape.
+    """
+    own = np.zeros((len(words.codes), CLASSES))
+    expected = np.zeros_like(shared)
+    weighted = words.after >= LEAST_SEEN
+    some = weighted.any(1)
+    # Words without weights differ by class only.
+    plain = np.zeros((CLASSES, CLASSES))
+    np.add.at(plain, words.group[~some], words.contexts[~some])
+    last, skipped = np.nonzero(plain)
+    chances = softmax(shared[0][last] + shared[1][skipped]) * plain[last, skipped][:, None]
+    np.add.at(expected[0], last, chances)
+    np.add.at(expected[1], skipped, chances)
+    rows = np.flatnonzero(some)
+    word, skipped = np.nonzero(words.contexts[rows])
+    if len(word):
+        n = words.contexts[rows][word, skipped][:, None]
+        base = shared[0][words.group[rows]][word] + shared[1][skipped]
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        weights = np.zeros((len(rows), CLASSES))
+        for step in range(STEPS + 1):
+            chances = softmax(base + weights[word]) * n
+            sums = np.add.reduceat(chances, first)
+            if step < STEPS:
+                weights += np.where(weighted[rows], ascent(words.after[rows], sums, weights), 0)
+        np.add.at(expected[0], words.group[rows], sums)
+        expected[1] += np.eye(CLASSES)[skipped].T @ chances
+        own[rows] = weights
+    return own, expected
+
+
+def _add_up(counts: DataFrame, work, shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of the arrays of a fixed ``shape`` that ``work`` makes of the words of each row."""
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape)
+        for batch in batches:
+            for pairs, seen in zip(batch["pairs"], batch["seen"]):
+                total += work(Words(pairs.as_py(), seen.as_py()))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total.ravel()[at])], names=["at", "value"])
+
+    found = counts.mapInArrow(part, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(shape)
+    total.ravel()[found["at"].to_numpy()] = found["value"].to_numpy()
+    return total
+
+
+class Model:
+    """What all words share: counts and weights by class, of a fixed size."""
+
+    def __init__(self, counts: DataFrame, rounds: int = ROUNDS):
+        def observe(words: Words) -> np.ndarray:
+            seen = np.zeros((3, CLASSES, CLASSES))
+            np.add.at(seen[0], words.group, words.after)
+            np.add.at(seen[1].reshape(-1), -1 - words.skips[0], words.skips[1])
+            for i, n in enumerate((words.count, words.count > 0, words.count == 1)):
+                seen[2, i] = np.bincount(words.group, n, CLASSES)
+            return seen
+
+        seen = _add_up(counts, observe, (3, CLASSES, CLASSES))
+        self.follows, (self.size, self.distinct, once) = seen[0], seen[2, :3]
+        # In every class the share of words seen once is what unseen words can expect.
+        self.discount = (once + 0.5) / (self.distinct + 1)
+        self.unseen = self.discount * (self.distinct + 1) / (self.size + self.discount)
+        share = (self.size + 0.5) / (self.size + 0.5).sum()
+        lift = np.log((seen[:2] + 5 * share) / (seen[:2].sum(2, keepdims=True) + 5) / share)
+        self.shared = lift * np.array([1, 0.5])[:, None, None]
+        self.shared[0] += np.log(share)
+        start = self.shared.copy()
+        for _ in range(rounds):
+            shared = self.shared
+            expected = _add_up(counts, lambda words: climb(words, shared)[1], shared.shape)
+            # Both kinds of features are active in every position, so each goes half the way.
+            self.shared = shared + ascent(seen[:2], expected, shared - start) / 2
+        self.scale = np.zeros((CLASSES, CLASSES))
+        self.scale = np.log1p(_add_up(counts, self.excess, self.scale.shape))
+
+    def share(self, count: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """A word's share of its class by its count; unseen words have one share together."""
+        return np.where(count > 0, (count - self.discount[group]) / (self.size[group] + self.discount[group]), self.unseen[group])
+
+    def within(self, words: Words) -> np.ndarray:
+        """Each word's own weights for the class before it: with one such feature a position, their best values are a formula."""
+        expected = self.share(words.count, words.group)[:, None] * self.follows[:, words.group].T
+        return np.where(words.before >= LEAST_SEEN, np.log((words.before + RIDGE) / (expected + RIDGE)), 0)
+
+    def excess(self, words: Words) -> np.ndarray:
+        """What the weights add to the sum of the shares of each class, by class and class before."""
+        more = np.zeros((CLASSES, CLASSES))
+        known = words.count > 0
+        np.add.at(more, words.group[known], (self.share(words.count, words.group)[:, None] * np.expm1(self.within(words)))[known])
+        return more
+
+
+def word_weights(counts: DataFrame, model: Model) -> DataFrame:
+    """Every ``word`` with its count ``n`` and its own weights, packed as ``near``."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pairs, seen in zip(batch["pairs"], batch["seen"]):
+                words = Words(pairs.as_py(), seen.as_py())
+                weights = np.hstack([model.within(words), climb(words, model.shared)[0]])
+                word, key = np.nonzero(weights)
+                packed = np.empty(len(word), _WEIGHT)
+                packed["key"], packed["weight"] = key, weights[word, key]
+                ends = np.searchsorted(word, np.arange(len(words.codes) + 1)) * _WEIGHT.itemsize
+                near = pa.Array.from_buffers(pa.binary(), len(words.codes), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(packed)])
+                yield pa.RecordBatch.from_arrays([pa.array(words.codes), pa.array(words.count.astype(np.int64)), near], names=["word", "n", "near"])
+
+    return counts.mapInArrow(weigh, "word long, n long, near binary")
+
+
+def unpack_weights(words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes in order, counts, and a matrix of weights; a last row of zeros stands for all other words."""
+    words = words.sort_by("word").combine_chunks()
+    near = np.zeros((len(words) + 1, NEIGHBOURS), np.float32)
+    values = words["near"].to_pylist()
+    packed = np.frombuffer(b"".join(values), _WEIGHT)
+    near[np.repeat(np.arange(len(values)), [len(v) // _WEIGHT.itemsize for v in values]), packed["key"]] = packed["weight"]
+    return words["word"].to_numpy(), np.append(words["n"].to_numpy(), 0), near
+
+
+def commonest(words: DataFrame) -> int:
+    """The smallest count that no more than HEAD_WORDS words reach, by steps of a sixteenth of a power of two."""
+    steps = words.where("n > 0").groupBy(F.floor(F.log2("n") * 16).alias("step")).count().orderBy(F.desc("step")).collect()
+    total, least = 0, 1 << 62
+    for step, n in steps:
+        total += n
+        if total > HEAD_WORDS:
+            break
+        least = int(np.ceil(2 ** (step / 16) - 1e-9))
+    return least
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -230,83 +330,70 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     ``score``: base-10 log-probabilities under smoothed word counts and under
     the model. Only A-Z are lower-cased; words stand between ASCII white space,
     and every text ends with one more token. Null reads as empty. Without
-    training texts every word is unseen and the scores stay finite.
+    training texts every word is unseen and the scores stay finite. Repeated
+    rows count as often as they occur; other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_col), F.coalesce(training, F.lit(True)).alias("_train"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    slices = 1 + (rows.agg(F.sum(F.octet_length("_text"))).first()[0] or 0) // SLICE_BYTES
-    rows = rows.withColumn("_slice", F.pmod(F.xxhash64(id_col, "_text"), F.lit(slices)))
-    counts = cut_lineage(count_words(rows.where("_train"), "_text"))
-    classes = np.zeros((CLASSES, 3))
-    found = counts.groupBy("class").agg(F.sum("c").alias("n"), F.count("*").alias("v"), F.count_if(F.col("c") == 1).alias("once")).toArrow()
-    classes[found["class"].to_numpy()] = np.column_stack([found[c].to_numpy() for c in ("n", "v", "once")])
-    total, distinct = int(classes[:, 0].sum()), int(classes[:, 1].sum())
-    # In every class the share of words seen once is what unseen words can expect.
-    discount = (classes[:, 2] + 0.5) / (classes[:, 1] + 1)
-    unseen = discount * (classes[:, 1] + 1) / (classes[:, 0] + discount)
-    prior = branch_priors(classes[:, 0])
-    weights = fit_branch_weights(rows.where("_train"), "_text", prior)
-    # The most frequent words are looked up in the tasks: a table of fixed size.
-    head = counts.orderBy(F.col("c").desc(), "hash").limit(HEAD_WORDS).select("hash", "c").toArrow().sort_by("hash")
-    shared = spark.sparkContext.broadcast((head["hash"].to_numpy(), head["c"].to_numpy()))
-    size = total + 0.5 * (distinct + 1)
-
-    def word_score(count: np.ndarray, group: np.ndarray) -> np.ndarray:
-        return np.log10((count - discount[group]) / (classes[group, 0] + discount[group]))
-
-    fields = T.StructType([T.StructField("row", T.LongType()), T.StructField("hash", T.LongType()),
-                           T.StructField("class", T.LongType()), T.StructField("n", T.LongType()),
-                           T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
-                           T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
-                           T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType())])
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(training, F.lit(True)).alias("train"), F.coalesce(text_col, F.lit("")).alias("text"))
+    slices = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES
+    rows = rows.withColumn("slice", F.pmod(F.xxhash64("id", "text"), F.lit(slices)))
+    counts = cut_lineage(count_neighbours(rows.where("train"), "text"))
+    model = Model(counts)
+    words = cut_lineage(word_weights(counts, model))
+    least = commonest(words)
+    shared = spark.sparkContext.broadcast(unpack_weights(words.where(F.col("n") >= least).union(words.where(F.col("word") == START)).toArrow()))
+    total = int(model.size.sum())
+    size = total + 0.5 * (model.distinct.sum() + 1)
+
+    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head = shared.value[0]
+        table = word_table(head)
+        for part, texts in text_slices(batches, "text", SLICE_BYTES):
+            found, offsets = text_words(texts, table)
+            rare = found[:, 1] == len(head)
+            owner = np.repeat(part["slice"].to_numpy(), np.diff(offsets))[rare]
+            codes, at = np.unique(found[rare, 0], return_inverse=True)
+            at = np.unique(owner * len(codes) + at)
+            yield pa.RecordBatch.from_arrays([pa.array(at // max(len(codes), 1)), pa.array(codes[at % max(len(codes), 1)])], names=["slice", "word"])
 
     tables: list[WordTable] = []  # a task makes one for all its slices
 
-    def score(part: pa.Table, weights: pa.Table) -> pa.Table:
+    def score(part: pa.Table, rare: pa.Table) -> pa.Table:
+        head, head_n, head_near = shared.value
         if not tables:
-            tables.append(word_table(shared.value))
-        words, offsets = text_words(part["_text"].combine_chunks(), tables[0])
-        features, nodes, branches = choices(words, offsets)
-        group, count = words[:, 1], words[:, 2]
-        logs = np.empty(len(nodes))
-        at = 0
-        for chances, _, _ in branch_probabilities(prior, *_sorted_weights(weights), features, nodes):
-            own = chances[np.arange(len(chances)), branches[at:at + len(chances)]]
-            logs[at:at + len(chances)] = np.log10(np.maximum(own, 1e-30))
-            at += len(chances)
-        logs = logs.reshape(-1, STEPS).sum(1)
-        frequent = count > 0
-        logs[frequent] += word_score(count[frequent], group[frequent])
+            tables.append(word_table(head))
+        found, offsets = text_words(part["text"].combine_chunks(), tables[0])
+        codes, slot = np.ascontiguousarray(found[:, 0]), np.ascontiguousarray(found[:, 1])
+        tail, tail_n, tail_near = unpack_weights(rare)
+        at = np.full(len(codes), len(tail))
+        other = np.flatnonzero(slot == len(head))
+        place = np.searchsorted(tail, codes[other])
+        at[other] = np.where(np.append(tail, -1)[place] == codes[other], place, len(tail))
+        count = head_n[slot] + tail_n[at]
+        group = class_of(codes)
+        last = earlier(group, offsets, 0)
+        skipped = earlier(last, offsets, 0)
+        logs = np.log(model.share(count, group)) + head_near[slot, last] + tail_near[at, last] - model.scale[group, last]
+        slot, at = earlier(slot, offsets, int(np.searchsorted(head, START))), earlier(at, offsets, len(tail))
+        by_last, by_skipped = model.shared.astype(np.float32)
+        for lo in range(0, len(codes), BLOCK):
+            some = slice(lo, lo + BLOCK)
+            scores = head_near[slot[some], CLASSES:] + by_last[last[some]]
+            scores += by_skipped[skipped[some]]
+            joined = np.flatnonzero(at[some] < len(tail))
+            scores[joined] += tail_near[at[some][joined], CLASSES:]
+            scores -= scores.max(1, keepdims=True)
+            logs[some] += scores[np.arange(len(scores)), group[some]]
+            logs[some] -= np.log(np.exp(scores, out=scores).sum(1))
         starts = offsets[:-1]
-        lengths = np.diff(offsets)
-        base = np.where(frequent, np.log10((count + 0.5) / size), 0.0)
-        rare = np.flatnonzero(~frequent)
-        owner = np.repeat(np.arange(len(part)), lengths)[rare]
-        # One row for each text and one for each of its rare words, whose counts are joined on later.
-        names = part["_row"].combine_chunks()
-        n, m = len(part), len(rare)
-        blank = pa.nulls(m, part.schema.field(id_col).type)
-        return pa.Table.from_arrays([
-            pa.concat_arrays([names, names.take(pa.array(owner))]),
-            pa.array(np.concatenate([names.to_numpy(), words[rare, 0]])),
-            pa.array(np.concatenate([np.full(n, -1), group[rare]])), pa.array(np.ones(n + m, np.int64)),
-            pa.concat_arrays([part[id_col].combine_chunks(), blank]),
-            pa.concat_arrays([pc.invert(part["_train"].combine_chunks()), pa.nulls(m, pa.bool_())]),
-            pa.array(np.concatenate([lengths, np.zeros(m, np.int64)])),
-            pa.array(np.concatenate([np.add.reduceat(frequent.astype(np.int64), starts), np.zeros(m, np.int64)])),
-            pa.array(np.concatenate([np.add.reduceat(base, starts), np.zeros(m)])),
-            pa.array(np.concatenate([np.add.reduceat(logs, starts), np.zeros(m)]))], names=fields.names)
-
-    parts = (rows.withColumn("_row", F.monotonically_increasing_id()).groupBy("_slice")
-             .cogroup(slice_weights(rows, "_text", weights).groupBy("_slice")).applyInArrow(score, fields))
-    share = spark.createDataFrame(pa.table({"class": np.arange(CLASSES), "discount": discount, "size": classes[:, 0] + discount,
-                                            "unseen": np.log10(unseen)}))
-    looked_up = parts.join(counts.select("hash", "class", "c"), ["hash", "class"], "left").join(F.broadcast(share), "class", "left")
-    c = F.coalesce("c", F.lit(0))
-    rare = F.col("class") >= 0
-    base = F.when(rare, F.log10((c + 0.5) / F.lit(size))).otherwise(F.col("base_score"))
-    own = F.when(rare, F.when(c > 0, F.log10((c - F.col("discount")) / F.col("size"))).otherwise(F.col("unseen"))).otherwise(F.col("score"))
-    return looked_up.groupBy("row").agg(
-        F.max(id_col).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(rare, (c > 0).cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum(base).alias("base_score"), F.sum(own).alias("score")).drop("row")
+        return pa.table([part["id"], pc.invert(part["train"]), pa.array(np.diff(offsets)), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
+                         pa.array(np.full(len(part), total)), pa.array(np.add.reduceat(np.log10((count + 0.5) / size), starts)),
+                         pa.array(np.add.reduceat(logs, starts) / np.log(10))], names=fields.names)
+
+    fields = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
+                           *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
+                           *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
+    needed = rows.select("slice", "text").mapInArrow(rare_words, "slice long, word long").distinct()
+    # Spark takes this table for small, as it can't see what the tasks make of a text.
+    joined = needed.hint("merge").join(words.where((F.col("n") < least) & (F.col("n") > 0)), "word").select("slice", "word", "n", "near")
+    return rows.groupBy("slice").cogroup(joined.groupBy("slice")).applyInArrow(score, fields)

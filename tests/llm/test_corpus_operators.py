@@ -2,7 +2,10 @@
 
 import hashlib
 import json
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -124,29 +127,56 @@ def test_language_model_counts_and_beats_word_counts(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_word_count_columns_follow_their_formulas(spark, docs):
+    rows = language_model.score_texts(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), F.col("doc_id") % 2 == 0).toPandas()
+    tokens = {i: [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")) if w] + [None] for i, t in TEXTS if i}
+    counts = Counter(w for i, words in tokens.items() if i % 2 == 0 for w in words)
+    total = sum(counts.values())
+    assert len(rows) == len(tokens)
+    for r in rows.itertuples():
+        words = tokens[r.doc_id]
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words)
+        assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id % 2 == 1, len(words), total)
+        assert r.n_known == sum(w in counts for w in words) and r.base_score == pytest.approx(base, rel=1e-9)
+
+
+def neighbour_counts(spark, texts):
+    return language_model.count_neighbours(spark.createDataFrame([(t,) for t in texts], "text string"), "text").cache()
+
+
 def test_weights_learn_from_every_text_in_every_round(spark):
-    # Made-up texts, one of them with many copies: in the end, expected first branches over all texts are the observed ones.
-    texts = ["king ring sat", "the cat sat on a mat"] + ["a dog ran over the hill"] * 40
-    rows, offsets = language_model.text_words(pa.array(texts), language_model.word_table())
-    features, nodes, branches = language_model.choices(rows, offsets)
-    prior = language_model.branch_priors(np.bincount(rows[:, 1], minlength=language_model.CLASSES))
-    table = spark.createDataFrame([(t, i % 3) for i, t in enumerate(texts)], "text string, _slice long")
-    weights = language_model.fit_branch_weights(table, "text", prior, rounds=12).toPandas().sort_values("pair")
-    blocks = language_model.branch_probabilities(prior, weights.pair.to_numpy(), weights.weight.to_numpy(), features, nodes)
-    expected = np.concatenate([chances for chances, _, _ in blocks])[nodes == 0].sum(0)
-    assert np.abs(expected - np.bincount(branches[nodes == 0], minlength=language_model.BRANCHES)).max() < 2
-
-
-def test_every_context_has_weights_of_its_own(spark):
-    # Made-up texts of two words: 9,000 different first words, and as many contexts that they are part of.
-    texts = [f"first{i} second" for i in range(9000)]
-    features, nodes, _ = language_model.choices(*language_model.text_words(pa.array(texts), language_model.word_table()))
-    # The second word has the first one before it, the end skips it, and each has it in its joint context; 4 more are common to all.
-    assert len(np.unique(features[nodes == 0])) == 4 * 9000 + 4
-    table = spark.createDataFrame([(t, i % 4) for i, t in enumerate(texts)], "text string, _slice long")
-    weights = language_model.fit_branch_weights(table, "text", language_model.branch_priors(np.zeros(language_model.CLASSES)))
-    found = weights.select(F.col("pair").bitwiseAND(F.lit(-language_model.BRANCHES))).distinct()
-    assert found.count() == len(np.unique(features))
+    # Made-up texts, one of them with many copies: in the end, the classes expected over all texts are the observed ones.
+    counts = neighbour_counts(spark, ["king ring sat", "the cat sat on a mat"] + ["a dog ran over the hill"] * 40)
+    model = language_model.Model(counts, rounds=25)
+    expected = sum(language_model.climb(language_model.Words(r.pairs, r.seen), model.shared)[1] for r in counts.collect())
+    assert np.abs(expected[0].sum(0) - model.size).max() < 2 and np.abs(expected[1].sum(0) - model.size).max() < 2
+
+
+def test_probabilities_within_a_class_sum_to_one(spark):
+    counts = neighbour_counts(spark, [PROSE, "a dog ran over the hill", ""] * 3)
+    model = language_model.Model(counts, rounds=1)
+    shares = np.repeat(model.unseen[:, None], language_model.CLASSES, 1)
+    for words in (language_model.Words(r.pairs, r.seen) for r in counts.collect()):
+        for i in np.flatnonzero(words.count):
+            group = words.group[i:i + 1]
+            shares[group[0]] += model.share(words.count[i:i + 1], group) * np.exp(model.within(words)[i])
+    assert np.allclose(shares, np.exp(model.scale))
+
+
+def test_rare_words_and_common_words_score_alike(spark, monkeypatch):
+    # Words that tasks hold and words that are joined on must give the same scores.
+    texts = spark.createDataFrame([(i, f"{PROSE} own{i % 9} word{i % 5}") for i in range(20)] + [(20, None)], "doc_id long, text string")
+    scores = []
+    for head in (1 << 16, 3):
+        monkeypatch.setattr(language_model, "HEAD_WORDS", head)
+        scores.append(language_model.score_texts(texts, F.col("doc_id") % 4 != 1).toPandas().sort_values("doc_id"))
+    assert np.allclose(scores[0].score, scores[1].score, rtol=1e-6) and (scores[0].n_known == scores[1].n_known).all()
+
+
+def test_every_word_has_a_row_of_its_own(spark):
+    # Made-up texts of two words: 9,000 different first words, the second one, the end and the start.
+    counts = neighbour_counts(spark, [f"first{i} second" for i in range(9000)])
+    assert language_model.word_weights(counts, language_model.Model(counts, rounds=1)).count() == 9003
 
 
 def test_context_favours_a_word_over_others_with_its_ending(spark):
