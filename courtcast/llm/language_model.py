@@ -35,7 +35,7 @@ NEIGHBOURS = 2 * CLASSES
 #: What stands before a text, as a word of class 0.
 START = 1 << 60
 #: At most this many of the commonest words are sent to all tasks.
-HEAD_WORDS = 1 << 16
+HEAD_WORDS = 1 << 17
 #: Pairs of a word and a class seen less often have no weight of their own, as it would only fit single texts.
 LEAST_SEEN = 2
 #: Strength of the pull of every weight towards zero.
@@ -51,7 +51,9 @@ SLICE_BYTES = 4 << 20
 GATHERED_PAIRS = 1 << 21
 #: The token that closes a text; no word is empty.
 END = ""
-_WEIGHT = np.dtype([("key", "u1"), ("weight", "<f4")])
+#: Words' own weights are kept as whole multiples of this.
+UNIT = np.float32(1 / 1024)
+_WEIGHT = np.dtype([("key", "u1"), ("weight", "<i2")])
 
 
 def word_class(word: str) -> int:
@@ -106,11 +108,21 @@ def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit integers, after how many they are."""
+    return len(numbers).to_bytes(8, "little") + pa.compress(numbers.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(numbers: bytes) -> np.ndarray:
+    """What ``packed`` was given."""
+    return np.frombuffer(pa.decompress(numbers[8:], 8 * int.from_bytes(numbers[:8], "little"), "zstd", asbytes=True), np.int64)
+
+
 def count_neighbours(texts: DataFrame, text_col: str) -> DataFrame:
     """How often each word stood after and before each class, over all ``texts``.
 
-    Rows hold sorted ``pairs`` (int64) and how often each was ``seen`` (int64),
-    with all pairs of a word in one row. A pair is a word's code with the class
+    Rows hold sorted ``pairs`` and how often each was ``seen``, as compressed
+    64-bit integers, with all pairs of a word in one row. A pair is a word's code with the class
     before it, or with CLASSES plus the class after it. Negative pairs count
     classes two places apart.
     """
@@ -145,7 +157,7 @@ def count_neighbours(texts: DataFrame, text_col: str) -> DataFrame:
             yield row(pairs, seen)
 
     def row(pairs: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (pairs, seen)], names=["pairs", "seen"])
+        return pa.RecordBatch.from_arrays([pa.array([packed(x)], pa.binary()) for x in (pairs, seen)], names=["pairs", "seen"])
 
     # All pairs of a word meet in one shuffle and are summed up there; a word has few, however frequent it is.
     return (texts.select(text_col).mapInArrow(count, "pair long, seen long")
@@ -158,10 +170,12 @@ class Words:
     """The words of a row of neighbour counts, with matrices of how often each class stood before and after them."""
 
     def __init__(self, pairs: bytes, seen: bytes):
-        pairs, seen = np.frombuffer(pairs, np.int64), np.frombuffer(seen, np.int64)
+        pairs, seen = unpacked(pairs), unpacked(seen)
         self.skips = pairs[pairs < 0], seen[pairs < 0]
         pairs, seen = pairs[pairs >= 0], seen[pairs >= 0]
-        self.codes, owner = np.unique(pairs & -NEIGHBOURS, return_inverse=True)
+        codes = pairs & -NEIGHBOURS
+        first = np.diff(codes, prepend=-1) != 0
+        self.codes, owner = codes[first], np.cumsum(first) - 1
         near = np.zeros((len(self.codes), NEIGHBOURS))
         near[owner, pairs & (NEIGHBOURS - 1)] = seen
         self.before, self.after = near[:, :CLASSES], near[:, CLASSES:]
@@ -172,10 +186,11 @@ class Words:
         self.contexts[self.codes == START, 0] = self.after[self.codes == START].sum(1)
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis."""
-    scores = np.exp(scores - scores.max(-1, keepdims=True))
-    return scores / scores.sum(-1, keepdims=True)
+def softmax(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Probabilities along the last axis times ``n``; scores are logarithms of shares and a few bounded steps, so none overflows."""
+    scores = np.exp(scores)
+    scores *= (n / scores.sum(1))[:, None]
+    return scores
 
 
 def ascent(seen: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -197,23 +212,25 @@ def climb(words: Words, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     plain = np.zeros((CLASSES, CLASSES))
     np.add.at(plain, words.group[~some], words.contexts[~some])
     last, skipped = np.nonzero(plain)
-    chances = softmax(shared[0][last] + shared[1][skipped]) * plain[last, skipped][:, None]
+    chances = softmax(shared[0][last] + shared[1][skipped], plain[last, skipped])
     np.add.at(expected[0], last, chances)
     np.add.at(expected[1], skipped, chances)
     rows = np.flatnonzero(some)
     word, skipped = np.nonzero(words.contexts[rows])
     if len(word):
-        n = words.contexts[rows][word, skipped][:, None]
-        base = shared[0][words.group[rows]][word] + shared[1][skipped]
+        n = words.contexts[rows][word, skipped].astype(np.float32)
+        by_last, by_skipped = shared.astype(np.float32)
+        base = by_last[words.group[rows][word]] + by_skipped[skipped]
         first = np.flatnonzero(np.diff(word, prepend=-1))
-        weights = np.zeros((len(rows), CLASSES))
+        weights = np.zeros((len(rows), CLASSES), np.float32)
+        seen = words.after[rows].astype(np.float32)
         for step in range(STEPS + 1):
-            chances = softmax(base + weights[word]) * n
+            chances = softmax(base + weights[word], n)
             sums = np.add.reduceat(chances, first)
             if step < STEPS:
-                weights += np.where(weighted[rows], ascent(words.after[rows], sums, weights), 0)
+                weights += np.where(weighted[rows], ascent(seen, sums, weights), np.float32(0))
         np.add.at(expected[0], words.group[rows], sums)
-        expected[1] += np.eye(CLASSES)[skipped].T @ chances
+        expected[1] += np.eye(CLASSES, dtype=np.float32)[skipped].T @ chances
         own[rows] = weights
     return own, expected
 
@@ -289,7 +306,7 @@ def word_weights(counts: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             for pairs, seen in zip(batch["pairs"], batch["seen"]):
                 words = Words(pairs.as_py(), seen.as_py())
-                weights = np.hstack([model.within(words), climb(words, model.shared)[0]])
+                weights = np.rint(np.hstack([model.within(words), climb(words, model.shared)[0]]) / UNIT)
                 word, key = np.nonzero(weights)
                 packed = np.empty(len(word), _WEIGHT)
                 packed["key"], packed["weight"] = key, weights[word, key]
@@ -301,9 +318,9 @@ def word_weights(counts: DataFrame, model: Model) -> DataFrame:
 
 
 def unpack_weights(words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes in order, counts, and a matrix of weights; a last row of zeros stands for all other words."""
+    """Codes in order, counts, and a matrix of weights in UNITs; a last row of zeros stands for all other words."""
     words = words.sort_by("word").combine_chunks()
-    near = np.zeros((len(words) + 1, NEIGHBOURS), np.float32)
+    near = np.zeros((len(words) + 1, NEIGHBOURS), np.int16)
     values = words["near"].to_pylist()
     packed = np.frombuffer(b"".join(values), _WEIGHT)
     near[np.repeat(np.arange(len(values)), [len(v) // _WEIGHT.itemsize for v in values]), packed["key"]] = packed["weight"]
@@ -373,16 +390,17 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         group = class_of(codes)
         last = earlier(group, offsets, 0)
         skipped = earlier(last, offsets, 0)
-        logs = np.log(model.share(count, group)) + head_near[slot, last] + tail_near[at, last] - model.scale[group, last]
+        logs = np.log(model.share(count, group)) + (head_near[slot, last] + tail_near[at, last]) * UNIT - model.scale[group, last]
         slot, at = earlier(slot, offsets, int(np.searchsorted(head, START))), earlier(at, offsets, len(tail))
         by_last, by_skipped = model.shared.astype(np.float32)
+        head_next = head_near[:, CLASSES:]
         for lo in range(0, len(codes), BLOCK):
             some = slice(lo, lo + BLOCK)
-            scores = head_near[slot[some], CLASSES:] + by_last[last[some]]
+            scores = by_last[last[some]]
+            scores += head_next[slot[some]] * UNIT
             scores += by_skipped[skipped[some]]
             joined = np.flatnonzero(at[some] < len(tail))
-            scores[joined] += tail_near[at[some][joined], CLASSES:]
-            scores -= scores.max(1, keepdims=True)
+            scores[joined] += tail_near[at[some][joined], CLASSES:] * UNIT
             logs[some] += scores[np.arange(len(scores)), group[some]]
             logs[some] -= np.log(np.exp(scores, out=scores).sum(1))
         starts = offsets[:-1]
@@ -393,7 +411,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     fields = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
                            *(T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")),
                            *(T.StructField(c, T.DoubleType()) for c in ("base_score", "score"))])
-    needed = rows.select("slice", "text").mapInArrow(rare_words, "slice long, word long").distinct()
-    # Spark takes this table for small, as it can't see what the tasks make of a text.
+    needed = rows.select("slice", "text").mapInArrow(rare_words, "slice long, word long").repartition("word").distinct()
+    # One shuffle by word serves the removal of repeats and the join. Spark takes this table for small, as it can't see what the tasks make of a text.
     joined = needed.hint("merge").join(words.where((F.col("n") < least) & (F.col("n") > 0)), "word").select("slice", "word", "n", "near")
     return rows.groupBy("slice").cogroup(joined.groupBy("slice")).applyInArrow(score, fields)
