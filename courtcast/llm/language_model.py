@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courtcast.llm.text_batches import WordTable, text_slices
+from courtcast.llm.text_batches import text_slices
 from courtcast.session import cut_lineage
 
 CLASSES = 64
@@ -43,7 +43,7 @@ RIDGE = 1.0
 ROUNDS = 4
 #: Gradient steps on a word's own weights in each round.
 STEPS = 5
-#: Positions whose class probabilities are held at a time.
+#: Words before a position whose class weights are held at a time.
 BLOCK = 1 << 13
 #: Text worked on at a time; every word of it takes some 200 bytes of arrays.
 SLICE_BYTES = 4 << 20
@@ -66,31 +66,31 @@ def class_of(codes: np.ndarray) -> np.ndarray:
     return (codes >> 7) & (CLASSES - 1)
 
 
-def word_table(head: np.ndarray | None = None) -> WordTable:
-    """Code of every word and its place in ``head`` (sorted codes), or the length of ``head`` for other words."""
-    head = np.zeros(0, np.int64) if head is None else head
+def word_codes(words: list[str]) -> np.ndarray:
+    """Code of every word. Working it out takes no longer than looking it up would."""
+    endings: dict[str, int] = {}
+    for ending in {w[-2:] for w in words}:
+        endings[ending] = word_class(ending)
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
+    codes = (hashes >> np.uint64(1)).view(np.int64) & -(NEIGHBOURS * CLASSES)
+    return codes | np.fromiter((endings[w[-2:]] for w in words), np.int64, len(words)) << 7
 
-    def compute(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.zeros((len(words), 2), np.int64)
-        if words:
-            hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in words], np.uint64)
-            rows[:, 0] = (hashes >> np.uint64(1)).view(np.int64) & -(NEIGHBOURS * CLASSES)
-            rows[:, 0] |= np.array([word_class(w) for w in words]) << 7
-            at = np.searchsorted(head, rows[:, 0])
-            found = np.append(head, -1)[at] == rows[:, 0]
-            rows[:, 1] = np.where(found, at, len(head))
-        return np.full(len(words), 2, np.int64), rows.ravel()
 
-    return WordTable(compute)
-
-
-def text_words(texts: pa.Array, table: WordTable) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of all words in order, each text closed by an end token, and the offsets of the texts."""
+def text_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the distinct words, which of them stands at each position, and the offsets of the texts, each closed by an end token."""
     texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     # A closing space splits off one empty word; a text without words is that word already.
     closed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
-    values, ends = table.values_of(pc.ascii_split_whitespace(closed))
-    return values.reshape(-1, 2), ends // 2
+    split = pc.ascii_split_whitespace(closed)
+    coded = split.flatten().dictionary_encode()
+    offsets = split.offsets.to_numpy().astype(np.int64)
+    return word_codes(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), coded.indices.to_numpy(), offsets - offsets[0]
+
+
+def places(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each code is in ``known`` (sorted codes), or the length of ``known``."""
+    at = np.searchsorted(known, codes)
+    return np.where(np.append(known, -1)[at] == codes, at, len(known))
 
 
 def earlier(values: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
@@ -101,8 +101,8 @@ def earlier(values: np.ndarray, offsets: np.ndarray, start: int) -> np.ndarray:
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sums of their values."""
-    order = np.argsort(keys)
+    """Distinct keys in order, and the sums of their values; fast where ``keys`` are a few sorted runs."""
+    order = np.argsort(keys, kind="stable")
     keys = keys[order]
     first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
     return keys[first], np.add.reduceat(values[order], first) if len(first) else values[:0]
@@ -128,10 +128,10 @@ def count_neighbours(texts: DataFrame, text_col: str) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, pairs, seen = word_table(), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        pairs, seen = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for _, part in text_slices(batches, text_col, SLICE_BYTES):
-            words, offsets = text_words(part, table)
-            codes = np.ascontiguousarray(words[:, 0])
+            words, at, offsets = text_words(part)
+            codes = words[at]
             before = earlier(codes, offsets, START)
             group = class_of(codes)
             last = class_of(before)
@@ -186,13 +186,6 @@ class Words:
         self.contexts[self.codes == START, 0] = self.after[self.codes == START].sum(1)
 
 
-def softmax(scores: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Probabilities along the last axis times ``n``; scores are logarithms of shares and a few bounded steps, so none overflows."""
-    scores = np.exp(scores)
-    scores *= (n / scores.sum(1))[:, None]
-    return scores
-
-
 def ascent(seen: np.ndarray, expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """A step along the gradient of the ridge-penalised likelihood, scaled by its curvature and at most 1."""
     return np.clip((seen - expected - RIDGE * weights) / (expected + RIDGE), -1, 1)
@@ -204,34 +197,31 @@ def climb(words: Words, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ``shared`` has the weights of the class before and of the class skipped,
     by next class. The expected counts have its shape.
     """
+    # Scores are logarithms of shares and a few bounded steps, so no exponential overflows. As they are sums,
+    # the totals over next classes are matrix products of exponentials.
+    by_last, by_skipped = np.exp(shared)
     own = np.zeros((len(words.codes), CLASSES))
-    expected = np.zeros_like(shared)
     weighted = words.after >= LEAST_SEEN
     some = weighted.any(1)
     # Words without weights differ by class only.
     plain = np.zeros((CLASSES, CLASSES))
     np.add.at(plain, words.group[~some], words.contexts[~some])
-    last, skipped = np.nonzero(plain)
-    chances = softmax(shared[0][last] + shared[1][skipped], plain[last, skipped])
-    np.add.at(expected[0], last, chances)
-    np.add.at(expected[1], skipped, chances)
-    rows = np.flatnonzero(some)
-    word, skipped = np.nonzero(words.contexts[rows])
-    if len(word):
-        n = words.contexts[rows][word, skipped].astype(np.float32)
-        by_last, by_skipped = shared.astype(np.float32)
-        base = by_last[words.group[rows][word]] + by_skipped[skipped]
-        first = np.flatnonzero(np.diff(word, prepend=-1))
-        weights = np.zeros((len(rows), CLASSES), np.float32)
-        seen = words.after[rows].astype(np.float32)
+    plain /= by_last @ by_skipped.T
+    expected = np.stack([by_last * (plain @ by_skipped), by_skipped * (plain.T @ by_last)])
+    if some.any():
+        group, weighted = words.group[some], weighted[some]
+        n, seen = words.contexts[some].astype(np.float32), words.after[some].astype(np.float32)
+        by_last, by_skipped = by_last.astype(np.float32)[group], by_skipped.astype(np.float32)
+        weights = np.zeros_like(seen)
         for step in range(STEPS + 1):
-            chances = softmax(base + weights[word], n)
-            sums = np.add.reduceat(chances, first)
+            lift = by_last * np.exp(weights)
+            times = n / (lift @ by_skipped.T)
+            sums = lift * (times @ by_skipped)
             if step < STEPS:
-                weights += np.where(weighted[rows], ascent(seen, sums, weights), np.float32(0))
-        np.add.at(expected[0], words.group[rows], sums)
-        expected[1] += np.eye(CLASSES, dtype=np.float32)[skipped].T @ chances
-        own[rows] = weights
+                weights += np.where(weighted, ascent(seen, sums, weights), np.float32(0))
+        np.add.at(expected[0], group, sums)
+        expected[1] += by_skipped * (times.T @ lift)
+        own[some] = weights
     return own, expected
 
 
@@ -321,7 +311,7 @@ def unpack_weights(words: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """Codes in order, counts, and a matrix of weights in UNITs; a last row of zeros stands for all other words."""
     words = words.sort_by("word").combine_chunks()
     near = np.zeros((len(words) + 1, NEIGHBOURS), np.int16)
-    values = words["near"].to_pylist()
+    values = words["near"].to_numpy().tolist()
     packed = np.frombuffer(b"".join(values), _WEIGHT)
     near[np.repeat(np.arange(len(values)), [len(v) // _WEIGHT.itemsize for v in values]), packed["key"]] = packed["weight"]
     return words["word"].to_numpy(), np.append(words["n"].to_numpy(), 0), near
@@ -364,48 +354,38 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = shared.value[0]
-        table = word_table(head)
         for part, texts in text_slices(batches, "text", SLICE_BYTES):
-            found, offsets = text_words(texts, table)
-            rare = found[:, 1] == len(head)
+            codes, at, offsets = text_words(texts)
+            rare = (places(codes, head) == len(head))[at]
             owner = np.repeat(part["slice"].to_numpy(), np.diff(offsets))[rare]
-            codes, at = np.unique(found[rare, 0], return_inverse=True)
-            at = np.unique(owner * len(codes) + at)
-            yield pa.RecordBatch.from_arrays([pa.array(at // max(len(codes), 1)), pa.array(codes[at % max(len(codes), 1)])], names=["slice", "word"])
-
-    tables: list[WordTable] = []  # a task makes one for all its slices
+            at = np.unique(owner * len(codes) + at[rare])
+            yield pa.RecordBatch.from_arrays([pa.array(at // len(codes)), pa.array(codes[at % len(codes)])], names=["slice", "word"])
 
     def score(part: pa.Table, rare: pa.Table) -> pa.Table:
         head, head_n, head_near = shared.value
-        if not tables:
-            tables.append(word_table(head))
-        found, offsets = text_words(part["text"].combine_chunks(), tables[0])
-        codes, slot = np.ascontiguousarray(found[:, 0]), np.ascontiguousarray(found[:, 1])
         tail, tail_n, tail_near = unpack_weights(rare)
-        at = np.full(len(codes), len(tail))
-        other = np.flatnonzero(slot == len(head))
-        place = np.searchsorted(tail, codes[other])
-        at[other] = np.where(np.append(tail, -1)[place] == codes[other], place, len(tail))
-        count = head_n[slot] + tail_n[at]
-        group = class_of(codes)
-        last = earlier(group, offsets, 0)
+        codes, at, offsets = text_words(part["text"].combine_chunks())
+        # The start of a text is one more word, before its first.
+        codes, before = np.append(codes, START), earlier(at, offsets, len(codes))
+        slot, spot, kind = places(codes, head), places(codes, tail), class_of(codes)
+        count = head_n[slot] + tail_n[spot]
+        group, last = kind[at], kind[before]
         skipped = earlier(last, offsets, 0)
-        logs = np.log(model.share(count, group)) + (head_near[slot, last] + tail_near[at, last]) * UNIT - model.scale[group, last]
-        slot, at = earlier(slot, offsets, int(np.searchsorted(head, START))), earlier(at, offsets, len(tail))
-        by_last, by_skipped = model.shared.astype(np.float32)
-        head_next = head_near[:, CLASSES:]
+        own = (head_near[slot[at], last] + tail_near[spot[at], last]).astype(np.float32)
+        own += head_near[slot[before], CLASSES + group] + tail_near[spot[before], CLASSES + group]
+        logs = np.log(model.share(count, kind))[at] - model.scale[group, last] + own * UNIT
+        logs += model.shared[0][last, group] + model.shared[1][skipped, group]
+        # The sum over all next classes depends on the word before and the class skipped.
+        by_last, by_skipped = np.exp(model.shared).astype(np.float32)
+        totals = np.empty((len(codes), CLASSES), np.float32)
         for lo in range(0, len(codes), BLOCK):
             some = slice(lo, lo + BLOCK)
-            scores = by_last[last[some]]
-            scores += head_next[slot[some]] * UNIT
-            scores += by_skipped[skipped[some]]
-            joined = np.flatnonzero(at[some] < len(tail))
-            scores[joined] += tail_near[at[some][joined], CLASSES:] * UNIT
-            logs[some] += scores[np.arange(len(scores)), group[some]]
-            logs[some] -= np.log(np.exp(scores, out=scores).sum(1))
+            lift = np.exp((head_near[slot[some], CLASSES:] + tail_near[spot[some], CLASSES:]) * UNIT)
+            totals[some] = np.log((lift * by_last[kind[some]]) @ by_skipped.T)
+        logs -= totals[before, skipped]
         starts = offsets[:-1]
-        return pa.table([part["id"], pc.invert(part["train"]), pa.array(np.diff(offsets)), pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
-                         pa.array(np.full(len(part), total)), pa.array(np.add.reduceat(np.log10((count + 0.5) / size), starts)),
+        return pa.table([part["id"], pc.invert(part["train"]), pa.array(np.diff(offsets)), pa.array(np.add.reduceat((count > 0)[at].astype(np.int64), starts)),
+                         pa.array(np.full(len(part), total)), pa.array(np.add.reduceat(np.log10((count + 0.5) / size)[at], starts)),
                          pa.array(np.add.reduceat(logs, starts) / np.log(10))], names=fields.names)
 
     fields = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
