@@ -46,19 +46,26 @@ class WordTokenizer:
         self.whole, self.merger = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self.whole.encode_special_tokens = self.merger.encode_special_tokens = True
         self.merger.normalizer = normalizers.Sequence([])
-        self.merger.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.parts = WordTable(lambda parts: self._ids(self.merger, parts), limit_bytes=32 << 20)
+        self.merger.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.parts = WordTable(self._part_ids, limit_bytes=32 << 20)
         self.words = WordTable(self._word_ids, limit_bytes=48 << 20)
 
-    @staticmethod
-    def _ids(tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return ragged([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+    def _part_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts, which hold no space; thousands are merged in one call, as each call's result costs more than a merge."""
+        blocks = [" ".join(parts[i:i + 4096]) for i in range(0, len(parts), 4096)]
+        lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        for found in self.merger.encode_batch(blocks, add_special_tokens=False):
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64)))
+            ids.append(np.array(found.ids, np.uint32))
+        return np.concatenate(lengths), np.concatenate(ids)
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if any(map(_OTHER_SCRIPT.search, words)) or "" in words:
+        if _OTHER_SCRIPT.search(" ".join(words)) or "" in words:
             known = [i for i, w in enumerate(words) if w and not _OTHER_SCRIPT.search(w)]
             others = sorted(set(range(len(words))) - set(known))
-            (n1, v1), (n2, v2) = self._word_ids([words[i] for i in known]), self._ids(self.whole, [words[i] for i in others])
+            (n1, v1), (n2, v2) = self._word_ids([words[i] for i in known]), ragged(
+                [e.ids for e in self.whole.encode_batch_fast([words[i] for i in others], add_special_tokens=False)])
             order = np.argsort(np.array(known + others, np.int64))
             lengths, ends = np.concatenate([n1, n2]), np.cumsum(np.concatenate([n1, n2]))
             starts, lengths, values = (ends - lengths)[order], lengths[order], np.concatenate([v1, v2])

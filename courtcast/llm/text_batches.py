@@ -70,7 +70,7 @@ class WordTable:
     def values_of(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """All values of the words of all texts in order, and where those of each text begin and end."""
         coded = texts.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         slots = np.fromiter(map(self.slot_of.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(slots < 0)
         lengths, values, first = self.lengths, self.values, len(self.slot_of)
