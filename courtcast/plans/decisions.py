@@ -1,4 +1,4 @@
-"""What the current season's forecast means for decisions: odds, players' worth and weak areas.
+"""What the current season's forecast means for decisions: odds, players' worth, signings and weak areas.
 
 All jobs share the least-squares fit on the completed seasons and the current
 season's feature rows.
@@ -21,6 +21,8 @@ from courtcast.session import cut_lineage, spread_groups
 
 LEAGUE = ["league_id"]
 TEAM = ["league_id", "team"]
+# The predictors that are means over a team's player lines, and their columns there.
+MEASURES = {name: source for name, source in feat.PLAYER_MEASURES.items() if name in feat.F13}
 
 
 def current_forecast_parts(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,6 +96,12 @@ def _score(coef: str, values: dict[str, Column]) -> Column:
     return total
 
 
+def _current_lines(players: DataFrame) -> DataFrame:
+    """The current season's lines that enter their teams' means."""
+    own_team = (F.col("season") == inputs.CURRENT_SEASON) & (F.col("team") != feat.TOTAL_LINE_CODE)
+    return cut_lineage(feat.eligible(players.where(own_team)).select(*TEAM, "player_id", "mpg", *MEASURES.values()))
+
+
 def player_forecast_impact(spark: SparkSession, root: str) -> DataFrame:
     """How much each current player moves the team's forecast score, by forecasting the team without that player.
 
@@ -103,16 +111,14 @@ def player_forecast_impact(spark: SparkSession, root: str) -> DataFrame:
     players, teams = inputs.current_player_lines(spark, root), inputs.current_team_lines(spark, root)
     fits, current = current_forecast_parts(cut_lineage(feat.season_features(players, teams)))
     coefs = linear.coefficient_arrays(fits, LEAGUE, "coef")
-    measures = {name: source for name, source in feat.PLAYER_MEASURES.items() if name in feat.F13}
-    lines = cut_lineage(feat.eligible(players.where((F.col("season") == inputs.CURRENT_SEASON) & (F.col("team") != feat.TOTAL_LINE_CODE)))
-                        .select(*TEAM, "player_id", "mpg", *measures.values()))
+    lines = _current_lines(players)
     sums = lines.groupBy(*TEAM).agg(
         F.count("*").alias("lines"), F.sum("mpg").alias("minutes"),
-        *[F.sum(col(x) * F.col("mpg")).alias(f"sum_{name}") for name, x in measures.items()],
-        *[F.count_if(col(x).isNull()).alias(f"gaps_{name}") for name, x in measures.items()])
+        *[F.sum(col(x) * F.col("mpg")).alias(f"sum_{name}") for name, x in MEASURES.items()],
+        *[F.count_if(col(x).isNull()).alias(f"gaps_{name}") for name, x in MEASURES.items()])
     rows = (lines.join(sums, TEAM).join(current.select(*TEAM, *feat.F13), TEAM).join(coefs, LEAGUE, "left"))
     without = {name: F.col(name) for name in feat.F13}
-    for name, x in measures.items():
+    for name, x in MEASURES.items():
         left = F.coalesce(F.col(f"sum_{name}"), F.lit(0.0)) - F.coalesce(col(x) * F.col("mpg"), F.lit(0.0))
         whole = (F.col("lines") > 1) & (F.col(f"gaps_{name}") == col(x).isNull().cast("int"))
         without[name] = F.when(whole, left / (F.col("minutes") - F.col("mpg")))
@@ -121,6 +127,38 @@ def player_forecast_impact(spark: SparkSession, root: str) -> DataFrame:
     return scored.withColumn("impact", F.col("score_with") - F.col("score_without"))
 
 
+def signing_targets(spark: SparkSession, root: str, keep: int = 10) -> DataFrame:
+    """For each team, the ``keep`` players of other teams in its league who would raise its forecast score most.
+
+    A player's measures count in the score by their weights in the fit. Their
+    sum is the player's worth, and the team's minutes-weighted mean of it is
+    what its players add to the score. One more line moves that mean by its
+    share of the minutes, so no team is regrouped. A line meets only the teams
+    of its own league.
+    """
+    players, teams = inputs.current_player_lines(spark, root), inputs.current_team_lines(spark, root)
+    fits, current = current_forecast_parts(cut_lineage(feat.season_features(players, teams)))
+    coefs = linear.coefficient_arrays(fits, LEAGUE, "coef")
+    lines = _current_lines(players)
+
+    def worth(columns: dict[str, str]) -> Column:
+        return sum((F.col("coef")[feat.F13.index(name) + 1] * col(x) for name, x in columns.items()), F.lit(0.0))
+
+    minutes = lines.groupBy(*TEAM).agg(F.sum("mpg").alias("minutes"))
+    buyers = (current.join(coefs, LEAGUE).join(minutes, TEAM)
+              .select(*TEAM, "minutes", _score("coef", {name: F.col(name) for name in feat.F13}).alias("score"),
+                      worth({name: name for name in MEASURES}).alias("mean_worth")).where("score is not null"))
+    teams_of_player = F.collect_set("team").over(Window.partitionBy("league_id", "player_id"))
+    offers = (lines.withColumn("own_teams", teams_of_player).join(coefs, LEAGUE)
+              .select("league_id", "player_id", F.col("team").alias("from_team"), "mpg", "own_teams", worth(MEASURES).alias("worth"))
+              .where("worth is not null"))
+    gain = F.col("mpg") * (F.col("worth") - F.col("mean_worth")) / (F.col("minutes") + F.col("mpg"))
+    pairs = buyers.join(offers, LEAGUE).where(~F.array_contains("own_teams", F.col("team"))).withColumn("gain", gain)
+    best = Window.partitionBy(*TEAM).orderBy(F.round("gain", 6).desc(), "player_id", "from_team")
+    return (pairs.withColumn("position", F.row_number().over(best)).where(F.col("position") <= keep)
+            .select(*TEAM, "position", "player_id", "from_team", (F.col("score") + F.col("gain")).alias("score_with"), "gain"))
+
+
 def team_weak_areas(spark: SparkSession, root: str) -> DataFrame:
     """Each current team's forecast against its league's average, split by predictor, weakest area first."""
     fits, current = current_forecast_parts(inputs.season_features(spark, root))

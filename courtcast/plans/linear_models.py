@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.operators import features as feat
 from courtcast.operators import linear
 from courtcast.operators.ranking import assign_tiers
+from courtcast.operators.subsets import best_subsets
 from courtcast.plans import inputs
 from courtcast.sources.current_tables import replace_partitions
 
@@ -150,6 +151,12 @@ def rolling_season_backtest(spark: SparkSession, root: str, holdouts=(2022, 2023
         F.sqrt(F.avg(F.when(F.col("score").isNotNull(), F.pow(F.col("actual") - F.col("score"), 2)))).alias("rmse"))
 
 
+def predictor_set_search(spark: SparkSession, root: str) -> DataFrame:
+    """Per league, the best predictors of each number, found by testing every combination on seasons left out of the fit."""
+    train = feat.training_rows(inputs.season_features(spark, root), feat.F13)
+    return best_subsets(train, "league_id", "season", feat.F13)
+
+
 # Reference SQL (DuckDB). Least squares per league by successive
 # orthogonalisation: each predictor is centred, then residualised on the
 # earlier ones with train-only regr_slope windows; the prediction is the

@@ -1,6 +1,7 @@
 """Odds, players' impact and weak areas against their laws and full recomputation."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,3 +81,35 @@ def test_cross_validation_curve_leads_to_the_best_size(spark, sf001):
     for league, own in curve.dropna().groupby("league_id"):
         lowest = own[own.deviance <= own.deviance.min() + 1e-8]
         assert best[league] == lowest["size"].max()
+
+
+def test_signings_equal_forecasts_with_the_player(spark, odd):
+    found = decisions.signing_targets(spark, odd).toPandas()
+    players, teams = inputs.current_player_lines(spark, odd), inputs.current_team_lines(spark, odd)
+    features = feat.season_features(players, teams).toPandas()
+    fits, _ = decisions.current_forecast_parts(feat.season_features(players, teams))
+    weights = {(r.league_id, r.term): r.estimate or 0.0 for r in fits.collect()}
+    lines = feat.eligible(players.where("season = 2026 and team != 'TOT'")).toPandas()
+    measures = {name: feat.PLAYER_MEASURES[name] for name in feat.F13 if name in feat.PLAYER_MEASURES}
+    checked = 0
+    for row in features[features.season == 2026].dropna(subset=feat.F13).itertuples():
+        if (row.league_id, "intercept") not in weights or checked == 8:
+            continue
+        checked += 1
+        league = lines[lines.league_id == row.league_id]
+        own = league[league.team == row.team]
+
+        def score(used):
+            values = {name: np.average(used[x], weights=used.mpg) for name, x in measures.items()}
+            return weights[row.league_id, "intercept"] + sum(
+                weights[row.league_id, name] * values.get(name, getattr(row, name)) for name in feat.F13)
+
+        others = league[~league.player_id.isin(own.player_id)].dropna(subset=list(measures.values()))
+        gains = sorted((-round(score(pd.concat([own, others.iloc[[i]]])) - score(own), 6), others.player_id.iloc[i], others.team.iloc[i])
+                       for i in range(len(others)))[:10]
+        rows = found[(found.league_id == row.league_id) & (found.team == row.team)].sort_values("position")
+        assert list(rows.position) == list(range(1, len(gains) + 1))
+        assert np.allclose(rows.gain, [-g for g, _, _ in gains], atol=2e-6)
+        assert np.allclose(rows.score_with - rows.gain, score(own), atol=1e-6)
+        assert set(zip(rows.player_id, rows.from_team)) == {(p, t) for _, p, t in gains}
+    assert checked
