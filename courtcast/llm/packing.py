@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from courtcast.llm.text_batches import WordTable, ragged, space_separated, text_slices
 from courtcast.session import cut_lineage
 
+#: Text tokenised at a time. Tokens and new words take many times its size.
+SLICE_BYTES = 2 << 20
 
 # The parts that the tokenizer's own pattern finds in a lower-cased word, and the spaces between words.
 _PARTS = regex.compile(r" |'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^ \p{L}\p{N}]+")
@@ -52,10 +54,10 @@ class WordTokenizer:
         self.words = WordTable(self._word_ids, limit_bytes=48 << 20)
 
     def _part_ids(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of parts, which hold no space; thousands are merged in one call, as each call's result costs more than a merge."""
-        blocks = [" ".join(parts[i:i + 4096]) for i in range(0, len(parts), 4096)]
+        """Ids of parts, which hold no space; a thousand are merged in one call, as each call's result costs more than a merge."""
         lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-        for found in self.merger.encode_batch(blocks, add_special_tokens=False):
+        for i in range(0, len(parts), 1024):
+            found = self.merger.encode(" ".join(parts[i:i + 1024]), add_special_tokens=False)
             lengths.append(np.bincount(np.array(found.word_ids, np.int64)))
             ids.append(np.array(found.ids, np.uint32))
         return np.concatenate(lengths), np.concatenate(ids)
@@ -108,7 +110,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for part, texts in text_slices(batches, text_col):
+        for part, texts in text_slices(batches, text_col, SLICE_BYTES):
             values, ends = tokenizer.words.values_of(space_separated(texts))
             rows, start, length, crc, total, binary = [], [], [], [], [], []
             for row in range(len(texts)):
