@@ -61,3 +61,17 @@ def test_a_new_forecast_replaces_only_its_season(spark, sf001, scratch_dir):
         linear_models.write_in_season_forecast(spark, sf001, path)
     counts = {r["season"]: r["count"] for r in current_tables.read_current(spark, path).groupBy("season").count().collect()}
     assert counts == {2025: 3, 2026: wanted.count()}
+
+
+def test_files_do_not_grow_with_the_number_of_partitions(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    many = spark.range(400).select(F.col("id").alias("part"), F.lit("old").alias("v"))
+    some = spark.range(50).select(F.col("id").alias("part"), F.lit("new").alias("v"))
+    for change in (many.repartition(4), some):
+        current_tables.replace_partitions(change, path, ["part"])
+    files = [name for _, _, names in os.walk(f"{path}/rows") for name in names if name.endswith(".parquet")]
+    assert len(files) < 40
+    wanted = some.unionByName(many.where("part >= 50"))
+    assert rows(current_tables.read_current(spark, path).select("part", "v")) == rows(wanted)
+    touched = spark.createDataFrame([(7,), (70,)], "part long")
+    assert rows(current_tables.read_current(spark, path, touched).select("part", "v")) == [(7, "new"), (70, "old")]
