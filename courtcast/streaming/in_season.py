@@ -32,9 +32,9 @@ PARTS = ["league_id", "season"]
 FORECAST_SCHEMA = "league_id bigint, team string, score double, rank int, tier int"
 
 
-def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """The stored table at ``path`` with the columns of ``like`` (empty before the first write)."""
-    df = read_current(spark, path)
+def _stored(spark: SparkSession, path: str, like: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """The stored table at ``path``, or its ``touched`` partitions, with the columns of ``like`` (empty before the first write)."""
+    df = read_current(spark, path, touched)
     return like.limit(0) if df is None else df.select(*like.columns)
 
 
@@ -55,8 +55,8 @@ class InSeasonRefresh:
     def _rebuild(self, touched: DataFrame) -> None:
         """Rebuild the features of the touched league-seasons, then the touched leagues' forecasts."""
         touched = cut_lineage(touched.distinct())
-        players = _stored(self.spark, self.players, self.player_like).join(touched, PARTS, "left_semi")
-        teams = _stored(self.spark, self.teams, self.team_like).join(touched, PARTS, "left_semi")
+        players = _stored(self.spark, self.players, self.player_like, touched)
+        teams = _stored(self.spark, self.teams, self.team_like, touched)
         replace_partitions(features.season_features(players, teams), self.features, PARTS, touched)
         self._forecast(touched.select("league_id").distinct())
 
