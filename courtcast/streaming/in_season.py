@@ -71,13 +71,13 @@ class InSeasonRefresh:
         best = conform.current_player_lines(batch, self.aliases)
         merge_rows(best, self.players, PARTS,
                      lambda df: conform.latest_lines(df, conform.PLAYER_LINE_KEYS, "scraped_at"))
-        self._rebuild(best.select(*PARTS))
+        self._rebuild(batch.select(*PARTS))
 
     def team_batch(self, batch: DataFrame, _batch_id: int) -> None:
         best = conform.current_team_lines(batch, self.aliases)
         merge_rows(best, self.teams, PARTS,
                      lambda df: conform.latest_lines(df, conform.TEAM_LINE_KEYS, "scraped_at"))
-        self._rebuild(best.select(*PARTS))
+        self._rebuild(batch.select(*PARTS))
 
     def refresh(self, player_dir: str, team_dir: str, player_glob: str = "*.parquet",
                 team_glob: str = "*.parquet", max_files: int | None = None) -> None:
