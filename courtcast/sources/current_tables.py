@@ -61,8 +61,5 @@ def replace_partitions(rows: DataFrame, path: str, part_cols: list[str], touched
 
 def merge_rows(fresh: DataFrame, path: str, part_cols: list[str], best: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``fresh`` with the stored rows of the partitions it touches; ``best`` keeps one row per key of both together."""
-    stored = read_current(fresh.sparkSession, path)
-    if stored is not None:
-        touched = fresh.select(*part_cols).distinct()
-        fresh = best(fresh.unionByName(stored.join(touched, part_cols, "left_semi")))
-    replace_partitions(fresh, path, part_cols)
+    stored = read_current(fresh.sparkSession, path, fresh.select(*part_cols).distinct())
+    replace_partitions(fresh if stored is None else best(fresh.unionByName(stored)), path, part_cols)
