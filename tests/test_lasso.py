@@ -77,6 +77,20 @@ def test_every_penalty_of_a_path_meets_optimality(n):
         assert np.abs(g).max() < lam * (1 + 1e-4)
 
 
+def test_paths_are_followed_without_a_search_at_each_penalty(monkeypatch):
+    rng = np.random.default_rng(5)
+    X = rng.normal(size=(4, 60, 20)) @ rng.normal(size=(20, 20))
+    X = (X - X.mean(axis=1, keepdims=True)) / X.std(axis=1, keepdims=True)
+    y = X[:, :, 0] - X[:, :, 3] + rng.normal(size=(4, 60))
+    R, r = X.transpose(0, 2, 1) @ X / 60, (X * (y - y.mean(axis=1, keepdims=True))[:, :, None]).mean(axis=1)
+    grid = lasso.penalty_grid(float(np.abs(r).max()), 60, 20)
+    search, searched = linalg.lasso_standardized, []
+    want = [[search(R[k], r[k], lam, np.zeros(20)) for lam in grid] for k in range(4)]
+    monkeypatch.setattr(linalg, "lasso_standardized", lambda *problem: searched.append(problem) or search(*problem))
+    assert np.allclose(linalg.lasso_paths_standardized(R, r, grid), want, atol=1e-8)
+    assert not searched
+
+
 def test_path_starts_empty_and_matches_fits(spark):
     df, rows = _rows(spark)
     out = lasso.lasso_tables(df, ["g"], F.col("terms"), "y", NAMES, {"path"}, None).toPandas()
