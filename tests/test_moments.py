@@ -27,9 +27,9 @@ def test_scattered_groups_give_few_rows_of_sums(spark, slice_rows, most):
 
 def test_sums_of_many_small_groups_leave_in_small_portions():
     keys = [None, *[2**60 + i // 2 for i in range(999)]]
-    batch = pa.record_batch({"g": pa.array(keys, pa.int64()), "__d": pa.array([[float(i), 1.0] for i in range(1000)])})
+    batch = pa.record_batch({"g": pa.array(keys, pa.int64()), "__v": pa.array([[float(i), 1.0] for i in range(1000)])})
     portions = list(run_sums(iter([batch]), ["g"], 2))
     assert len(portions) == 6 and max(p.num_rows for p in portions) <= SUMS_AT_ONCE
     rows = [r for p in portions for r in p.to_pylist()]
     assert [r["g"] for r in rows] == list(dict.fromkeys(keys))
-    assert rows[1]["sums"] == [2.0, 3.0, 2.0, 5.0, 3.0, 2.0]
+    assert rows[1]["sums"] == [2.0, 1.5, 1.0, 0.5, 0.0, 0.0]
